@@ -102,7 +102,20 @@ def read_raw_lines(spark: SparkSession, paths, fmt: str = "parquet") -> DataFram
         else:
             raise ValueError(f"unsupported raw format: {fmt}")
         parts.append(part)
-    return normalize_raw_lines(union_parts(*parts))
+    return normalize_raw_lines(spread_input(union_parts(*parts)))
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the session has cores.
+
+    A large input already arrives in many splits and is left alone; a few big
+    files with few row groups would otherwise run the whole first stage
+    (normalisation and partial aggregation) on a handful of cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def admin_code_list(admin_codes: DataFrame | None, default: tuple[str, ...]) -> list[str]:
