@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.params import DEFAULT_PARAMS, RetentionParams
+from churnwise.session import shared_dir
 
 LINE_KEY = ("invoice", "stock_code", "customer_id")
 
@@ -160,16 +161,22 @@ def sort_transactions(clean: DataFrame) -> DataFrame:
 def with_position(ordered: DataFrame, name: str) -> DataFrame:
     """Append a 1-based row position to an already globally sorted frame.
 
-    Each sorted partition is numbered locally; partition sizes (one small row
-    per partition) give the offsets. Nothing but those counts reaches the driver.
+    Each sorted partition is numbered locally and the tagged rows are
+    checkpointed once to the shared checkpoint folder, so the partition
+    sizes (one small row per partition, broadcast as offsets) and the rows
+    they number come from the same materialised partitions.
     """
-    tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id()
+    shared_dir(ordered.sparkSession)
+    tagged = (
+        ordered.withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_part", "_offset", "_first")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
+        "_part", "_offset", "_first"
+    )
     joined = tagged.join(F.broadcast(offsets), "_part")
     return joined.withColumn(name, F.col("_offset") + (F.col("_local") - F.col("_first")) + 1).drop(
         "_part", "_local", "_offset", "_first"

@@ -250,3 +250,27 @@ def churn_rate_by_cutoff(spark: SparkSession, root: str) -> DataFrame:
     """Churn backtest over five quarterly cutoffs."""
     t = tables(spark, root)
     return analytics.churn_rate_by_cutoff(t.clean(), analytics.BACKTEST_CUTOFFS, t.params)
+
+
+# -- approximate statistics ---------------------------------------------------
+
+
+def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct customers and products per month (HLL sketches)."""
+    from churnwise.operators import approx
+
+    return approx.approx_monthly_active_customers(tables(spark, root).clean())
+
+
+def approx_invoice_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile invoice value per country."""
+    from churnwise.operators import approx
+
+    return approx.approx_invoice_value_quantiles(analytics.invoice_countries(tables(spark, root).clean()))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best-selling products by units."""
+    from churnwise.operators import approx
+
+    return approx.top_products(tables(spark, root).clean(), 20)

@@ -38,23 +38,32 @@ def apply_session_defaults(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_SHARED: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+    """The cluster's shared folder, from ``spark.checkpoint.dir`` (also used for checkpoints).
 
     On a cluster this must be configured (HDFS, S3, ...). Only a local-mode
-    session without one gets a fresh folder of its own.
+    session without one gets a fresh folder of its own. The answer is fixed
+    for the life of the Spark context.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not path:
-        path = sc.getConf().get("spark.checkpoint.dir", None)
-    if not path:
+    app = sc.applicationId
+    if app in _SHARED:
+        return _SHARED[app]
+    base = sc.getConf().get("spark.checkpoint.dir", None)
+    if not base:
+        base = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    if not base:
         master = sc.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        path = tempfile.mkdtemp(prefix="churnwise-checkpoints-")
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir() or path
+        base = tempfile.mkdtemp(prefix="churnwise-checkpoints-")
+    if not (hasattr(sc, "getCheckpointDir") and sc.getCheckpointDir()):
+        sc.setCheckpointDir(base)
+    _SHARED[app] = base
+    return base
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
