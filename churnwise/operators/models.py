@@ -170,6 +170,7 @@ def fit_boosted_trees(train: DataFrame, params: dict | None = None, seed: int =
         subsamplingRate=float(p["subsample"]),
         featureSubsetStrategy=repr(float(p["colsample_bytree"])),
         minInfoGain=float(p["gamma"]) / max(total_weight, 1),
+        checkpointInterval=-1,
         maxBins=MAX_BINS,
         seed=seed,
     )
@@ -268,7 +269,9 @@ def random_search(
     mean, lowest trial on ties).
     """
     draws = draw_parameters(space, n_iter, seed)
-    jobs = [(t, f) for t in range(len(draws)) for f in range(k)]
+    # Longest fits first (more trees, deeper), so concurrent fits finish together.
+    cost = {t: float(d.get("n_estimators", 1)) * float(d.get("max_depth", 1)) for t, d in enumerate(draws)}
+    jobs = sorted(((t, f) for t in range(len(draws)) for f in range(k)), key=lambda tf: -cost[tf[0]])
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         aucs = list(pool.map(lambda tf: fold_auc(family, draws[tf[0]], folded, tf[1], seed), jobs))
     trials = []

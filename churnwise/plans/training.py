@@ -35,8 +35,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+INPUT_TABLES = ("invoice_lines", "admin_codes", "search_space", "persona_playbook")
+
+
+def input_fingerprint(spark: SparkSession, root: str) -> str:
+    """Sizes and modification times of the input tables, so changed inputs get new artefacts."""
+    jvm = spark.sparkContext._jvm
+    parts = []
+    for name in INPUT_TABLES:
+        p = jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(p):
+            summary = fs.getContentSummary(p)
+            status = fs.getFileStatus(p)
+            parts.append(f"{name}:{summary.getLength()}:{status.getModificationTime()}")
+    return ";".join(parts)
+
+
 def artefact_dir(spark: SparkSession, root: str, params: RetentionParams, kind: str) -> str:
-    key = hashlib.sha1(f"{root}|{params!r}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{root}|{input_fingerprint(spark, root)}|{params!r}".encode()).hexdigest()[:16]
     return output_dir(spark, kind, key)
 
 

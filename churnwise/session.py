@@ -45,7 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, from ``spark.checkpoint.dir`` (also used for checkpoints).
 
     On a cluster this must be configured (HDFS, S3, ...). Only a local-mode
-    session without one gets a fresh folder of its own. The answer is fixed
+    session without one falls back to a fixed folder on this machine, so
+    stored models are found again by later local runs. The answer is fixed
     for the life of the Spark context.
     """
     sc = spark.sparkContext
@@ -59,7 +60,8 @@ def shared_dir(spark: SparkSession) -> str:
         master = sc.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        base = tempfile.mkdtemp(prefix="churnwise-checkpoints-")
+        base = os.path.join(tempfile.gettempdir(), "churnwise-shared")
+        os.makedirs(base, exist_ok=True)
     if not (hasattr(sc, "getCheckpointDir") and sc.getCheckpointDir()):
         sc.setCheckpointDir(base)
     _SHARED[app] = base
