@@ -8,13 +8,24 @@ becomes a literal filter pushed into the Parquet scan.
 
 from __future__ import annotations
 
+import hashlib
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnwise.operators import analytics, cleaning, features, quality
 from churnwise.params import DEFAULT_PARAMS, RetentionParams
+from churnwise.session import output_dir
+from churnwise.sources import writers
 from churnwise.sources.tables import admin_code_list, read_raw_lines, read_table, table_path
 
+log = logging.getLogger("churnwise")
+
+
+def job_dir(spark: SparkSession, root: str, job: str) -> str:
+    """Output folder of a job for the input folder ``root``, below the shared folder."""
+    return output_dir(spark, job, hashlib.sha1(root.encode()).hexdigest()[:16])
+
 
 class RetailTables:
     """Lazy access to the tables below ``root`` and the frames derived from them."""
@@ -59,8 +70,19 @@ def raw_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The clean transaction table, one row per (invoice, stock_code, customer_id)."""
-    return tables(spark, root).clean()
+    """The clean transaction table, one row per (invoice, stock_code, customer_id).
+
+    Writes it as Parquet partitioned by year and month and as quoted CSV
+    (overwriting), logs the rows each cleaning rule removed, and returns the
+    stored Parquet table.
+    """
+    t = tables(spark, root)
+    raw = t.raw()
+    out = job_dir(spark, root, "clean-lines")
+    writers.write_clean_transactions(cleaning.clean_lines(raw, t.codes(), t.params), out)
+    for row in quality.cleaning_audit(raw, t.codes(), t.params).orderBy("step").collect():
+        log.info("cleaning rule %s removed %s of %s rows", row["rule"], row["rows_removed"], row["rows_before"])
+    return writers.read_clean_transactions(spark, out)
 
 
 def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -76,8 +98,12 @@ def duplicate_line_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sort_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Clean lines in export order (customer, product, time) with their position."""
+    """Clean lines in export order (customer, product, time) with their position.
+
+    The ordered export (all 16 clean columns) is written as quoted CSV with a header.
+    """
     ordered = cleaning.sort_transactions(tables(spark, root).clean())
+    writers.write_csv(ordered.orderBy("position").select(*cleaning.CLEAN_COLUMNS), job_dir(spark, root, "sorted-export"))
     return ordered.select("invoice", "stock_code", "customer_id", "invoice_date", "quantity", "price", "position")
 
 
@@ -146,8 +172,24 @@ def churn_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_churn_features(spark: SparkSession, root: str) -> DataFrame:
-    """The 18-column feature table at the standard cutoff."""
-    return tables(spark, root).features()
+    """The 18-column feature table at the standard cutoff.
+
+    Fails if the date column is missing or not a timestamp, or if the
+    observation and outcome windows overlap; logs the feature sanity checks
+    without aborting; writes the table (overwriting) and returns the stored copy.
+    """
+    t = tables(spark, root)
+    clean = t.clean()
+    for row in features.check_leakage(features.window_ranges(clean, t.params)).collect():
+        log.info("%s window: %s lines from %s to %s", row["window"], row["lines"], row["first_date"], row["last_date"])
+    feats = features.customer_features(clean, t.params)
+    out = job_dir(spark, root, "customer-features")
+    writers.write_table(feats, out)
+    stored = spark.read.parquet(out)
+    for row in quality.feature_checks(stored).collect():
+        level = logging.INFO if row["passed"] else logging.WARNING
+        log.log(level, "feature check %s: %s failing rows", row["check_name"], row["failures"])
+    return stored
 
 
 def rfm_metrics(spark: SparkSession, root: str) -> DataFrame:
