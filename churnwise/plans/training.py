@@ -182,7 +182,7 @@ def churn_model_training(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def champion(spark: SparkSession, root: str) -> DataFrame:
+def model_champion(spark: SparkSession, root: str) -> DataFrame:
     """The model with the best hold-out ROC-AUC (ties: standard model order)."""
     rec = train_churn_models(spark, root).record()
     board = evaluation.model_leaderboard(rec.select("model", "accuracy", "precision", "recall", "f1_score"), rec.select("model", "roc_auc"))
