@@ -170,7 +170,6 @@ def fit_boosted_trees(train: DataFrame, params: dict | None = None, seed: int =
         subsamplingRate=float(p["subsample"]),
         featureSubsetStrategy=repr(float(p["colsample_bytree"])),
         minInfoGain=float(p["gamma"]) / max(total_weight, 1),
-        checkpointInterval=-1,
         maxBins=MAX_BINS,
         seed=seed,
     )
