@@ -47,7 +47,15 @@ def split_time_windows(clean: DataFrame, params: RetentionParams = DEFAULT_PARAM
     if params.observation_end > params.outcome_start:
         raise ValueError("observation window ends after the outcome window starts")
     ts = F.col("invoice_date")
-    return clean.filter(ts < _ts(params.observation_end)), clean.filter(ts >= _ts(params.outcome_start))
+    obs, out = ts < _ts(params.observation_end), ts >= _ts(params.outcome_start)
+    if {"year", "month"} <= set(clean.columns):
+        # Calendar columns derived from invoice_date: on a table partitioned by
+        # year and month these prune whole partitions before the exact test.
+        end, start = params.observation_end, params.outcome_start
+        y, m = F.col("year"), F.col("month")
+        obs = obs & ((y < end.year) | ((y == end.year) & (m <= end.month)))
+        out = out & ((y > start.year) | ((y == start.year) & (m >= start.month)))
+    return clean.filter(obs), clean.filter(out)
 
 
 def window_ranges(clean: DataFrame, params: RetentionParams = DEFAULT_PARAMS) -> DataFrame:

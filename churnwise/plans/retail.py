@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnwise.operators import analytics, cleaning, features, quality
 from churnwise.params import DEFAULT_PARAMS, RetentionParams
 from churnwise.session import output_dir
-from churnwise.sources import writers
+from churnwise.sources import store, writers
 from churnwise.sources.tables import admin_code_list, read_raw_lines, read_table, table_path
 
 log = logging.getLogger("churnwise")
@@ -44,9 +44,20 @@ class RetailTables:
             self._codes = admin_code_list(read_table(self.spark, self.root, "admin_codes"), self.params.admin_codes)
         return self._codes
 
-    def clean(self) -> DataFrame:
+    def compute_clean(self) -> DataFrame:
+        """The clean table as a lazy plan over the raw lines."""
         return cleaning.clean_lines(self.raw(), self.codes(), self.params)
 
+    def clean(self) -> DataFrame:
+        """The clean table, stored once per input version (Parquet partitioned by year, month)."""
+        return store.stored(
+            self.spark,
+            store.stored_dir(self.spark, self.root, "clean-lines", self.params),
+            self.compute_clean,
+            lambda df, p: df.write.mode("overwrite").partitionBy("year", "month").parquet(p),
+            writers.read_clean_transactions,
+        )
+
     def windows(self) -> tuple[DataFrame, DataFrame]:
         return features.split_time_windows(self.clean(), self.params)
 
@@ -72,17 +83,16 @@ def raw_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
 def clean_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     """The clean transaction table, one row per (invoice, stock_code, customer_id).
 
-    Writes it as Parquet partitioned by year and month and as quoted CSV
-    (overwriting), logs the rows each cleaning rule removed, and returns the
-    stored Parquet table.
+    The table is stored as Parquet partitioned by year and month (once per
+    input version); this job also writes a quoted CSV copy (overwriting),
+    logs the rows each cleaning rule removed, and returns the stored table.
     """
     t = tables(spark, root)
-    raw = t.raw()
-    out = job_dir(spark, root, "clean-lines")
-    writers.write_clean_transactions(cleaning.clean_lines(raw, t.codes(), t.params), out)
-    for row in quality.cleaning_audit(raw, t.codes(), t.params).orderBy("step").collect():
+    clean = t.clean()
+    writers.write_csv(clean.select(*cleaning.CLEAN_COLUMNS), job_dir(spark, root, "clean-lines-csv"))
+    for row in quality.cleaning_audit(t.raw(), t.codes(), t.params).orderBy("step").collect():
         log.info("cleaning rule %s removed %s of %s rows", row["rule"], row["rows_removed"], row["rows_before"])
-    return writers.read_clean_transactions(spark, out)
+    return clean
 
 
 def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:

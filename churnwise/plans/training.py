@@ -11,7 +11,6 @@ run rebuilds everything with overwrites.
 
 from __future__ import annotations
 
-import hashlib
 import json
 
 from pyspark.ml import PipelineModel
@@ -22,39 +21,14 @@ from churnwise.operators import evaluation, models, sampling, segmentation
 from churnwise.params import DEFAULT_PARAMS, DEFAULT_PERSONA_NAMES, MODEL_NAMES, RetentionParams
 from churnwise.plans.retail import tables
 from churnwise.schemas import EVALUATION_RECORD, FEATURE_MANIFEST, PREDICTORS
-from churnwise.session import output_dir
+from churnwise.sources.store import path_exists, stored_dir
 
 # Largest search-space table brought to the driver (it lists parameter ranges).
 MAX_SEARCH_ROWS = 10_000
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the session's file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-INPUT_TABLES = ("invoice_lines", "admin_codes", "search_space", "persona_playbook")
-
-
-def input_fingerprint(spark: SparkSession, root: str) -> str:
-    """Sizes and modification times of the input tables, so changed inputs get new artefacts."""
-    jvm = spark.sparkContext._jvm
-    parts = []
-    for name in INPUT_TABLES:
-        p = jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(p):
-            summary = fs.getContentSummary(p)
-            status = fs.getFileStatus(p)
-            parts.append(f"{name}:{summary.getLength()}:{status.getModificationTime()}")
-    return ";".join(parts)
-
-
 def artefact_dir(spark: SparkSession, root: str, params: RetentionParams, kind: str) -> str:
-    key = hashlib.sha1(f"{root}|{input_fingerprint(spark, root)}|{params!r}".encode()).hexdigest()[:16]
-    return output_dir(spark, kind, key)
+    return stored_dir(spark, root, kind, params)
 
 
 def stored_table(df: DataFrame, path: str) -> DataFrame:

@@ -27,9 +27,9 @@ def write_clean_transactions(clean: DataFrame, path: str) -> None:
     write_csv(clean.select(*CLEAN_COLUMNS), f"{path}/csv")
 
 
-def read_clean_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Reload the partitioned clean table with its declared column order and types."""
-    df = spark.read.parquet(f"{path}/parquet")
+def read_clean_transactions(spark: SparkSession, parquet_path: str) -> DataFrame:
+    """Reload the year/month-partitioned clean table with its declared column order and types."""
+    df = spark.read.parquet(parquet_path)
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in CLEAN_LINES.fields])
 
 
