@@ -13,6 +13,7 @@ scores the feature table directly.
 
 from __future__ import annotations
 
+import logging
 import math
 from concurrent.futures import ThreadPoolExecutor
 
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from churnwise.operators import evaluation
 from churnwise.schemas import PREDICTORS
 
+log = logging.getLogger("churnwise")
+
 LABEL = "churned"
 # Feature bins for the tree learners; MLlib's default of 32 is coarse for spend values.
 MAX_BINS = 128
@@ -256,7 +259,9 @@ def fold_auc(family: str, params: dict, folded: DataFrame, fold: int, seed: int)
     model = FITTERS[family](train, params, seed)
     scored = churn_probability(model, held).select(F.lit(family).alias("model"), LABEL, "probability")
     row = evaluation.roc_auc(scored).first()
-    return float("nan") if row is None or row["roc_auc"] is None else float(row["roc_auc"])
+    auc = float("nan") if row is None or row["roc_auc"] is None else float(row["roc_auc"])
+    log.info("%s %s fold %d: ROC-AUC %.4f", family, params, fold, auc)
+    return auc
 
 
 def random_search(
