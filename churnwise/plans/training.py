@@ -12,6 +12,7 @@ run rebuilds everything with overwrites.
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 from churnwise.operators import evaluation, models, sampling, segmentation
 from churnwise.params import DEFAULT_PARAMS, DEFAULT_PERSONA_NAMES, MODEL_NAMES, RetentionParams
 from churnwise.plans.retail import tables
-from churnwise.schemas import EVALUATION_RECORD, FEATURE_MANIFEST, PREDICTORS
+from churnwise.schemas import CUSTOMER_SEGMENTS, EVALUATION_RECORD, FEATURE_MANIFEST, PREDICTORS, SEGMENT_PROFILES
 from churnwise.sources.store import path_exists, stored_dir
 
+log = logging.getLogger("churnwise")
+
 # Largest search-space table brought to the driver (it lists parameter ranges).
 MAX_SEARCH_ROWS = 10_000
 
@@ -293,22 +296,64 @@ def select_k(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
-def rfm_persona_segmentation(spark: SparkSession, root: str, params: RetentionParams = DEFAULT_PARAMS) -> DataFrame:
-    """Cluster, choose k, profile, name and store the customer segment and profile tables."""
-    feats, points, store_dir = _points(spark, root, params)
-    k_table, assignments, k = segmentation.select_k(
-        points, params.ks, params.n_init, params.seed, params.kmeans_max_iter, params.silhouette_max_rows
+def persona_tables(spark: SparkSession, root: str, params: RetentionParams = DEFAULT_PARAMS) -> tuple[DataFrame, DataFrame]:
+    """Cluster, choose k, profile and name once per input version; (segments, profiles).
+
+    Stores the k report (inertia and silhouette per k), the customer segment
+    table and the profile table with composite score, name and recommendation.
+    """
+    store_dir = artefact_dir(spark, root, params, "personas")
+    marker = f"{store_dir}/_complete"
+    if not path_exists(spark, marker):
+        feats, points, _ = _points(spark, root, params)
+        k_table, assignments, k = segmentation.select_k(
+            points, params.ks, params.n_init, params.seed, params.kmeans_max_iter, params.silhouette_max_rows
+        )
+        k_table.coalesce(1).write.mode("overwrite").json(f"{store_dir}/k_report")
+        for row in k_table.orderBy("k").collect():
+            log.info("k=%d inertia=%.4f silhouette=%s chosen=%s", row["k"], row["inertia"], row["silhouette"], row["chosen"])
+        assigned = assignments[k].join(feats.select("customer_id", *segmentation.RFM, "churned"), "customer_id")
+        assigned = stored_table(assigned, f"{store_dir}/assigned")
+        playbook = segmentation.playbook_names(tables(spark, root, params).table("persona_playbook"), DEFAULT_PERSONA_NAMES)
+        profile_table = stored_table(
+            segmentation.profile_table(segmentation.segment_profiles(assigned), playbook), f"{store_dir}/segment_profiles"
+        )
+        segments = segmentation.customer_segments(assigned, profile_table.select("segment", "segment_name"))
+        segments.write.mode("overwrite").parquet(f"{store_dir}/customer_segments")
+        spark.createDataFrame([(k,)], "k int").coalesce(1).write.mode("overwrite").json(marker)
+    return (
+        spark.read.schema(CUSTOMER_SEGMENTS).parquet(f"{store_dir}/customer_segments"),
+        spark.read.schema(SEGMENT_PROFILES).parquet(f"{store_dir}/segment_profiles"),
     )
-    k_table.coalesce(1).write.mode("overwrite").json(f"{store_dir}/k_report")
-    assigned = assignments[k].join(feats.select("customer_id", *segmentation.RFM, "churned"), "customer_id")
-    assigned = stored_table(assigned, f"{store_dir}/assigned")
-    playbook = segmentation.playbook_names(tables(spark, root, params).table("persona_playbook"), DEFAULT_PERSONA_NAMES)
-    profiles = segmentation.segment_profiles(assigned)
-    profile_table = segmentation.profile_table(profiles, playbook)
-    profile_table = stored_table(profile_table, f"{store_dir}/segment_profiles")
-    names = profile_table.select("segment", "segment_name")
-    segments = segmentation.customer_segments(assigned, names)
-    return stored_table(segments, f"{store_dir}/customer_segments")
+
+
+def rfm_persona_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    """The stored customer segment table: segment, persona name, RFM values and label."""
+    return persona_tables(spark, root)[0]
+
+
+def segment_profile_table(spark: SparkSession, root: str) -> DataFrame:
+    """The stored persona profile table with composite score, name and recommendation."""
+    return persona_tables(spark, root)[1]
+
+
+def at_risk_export(spark: SparkSession, root: str) -> DataFrame:
+    """The 'At Risk' persona's customers as relabelled export columns, also written as CSV."""
+    from churnwise.operators import reports
+    from churnwise.sources import writers
+
+    export = reports.export_segment(persona_tables(spark, root)[0], "At Risk")
+    writers.write_csv(export, f"{artefact_dir(spark, root, DEFAULT_PARAMS, 'personas')}/at_risk_export")
+    return export
+
+
+def customer_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every featured customer's profile: features, persona, three model scores, risk band, action."""
+    from churnwise.operators import reports
+
+    segments, profiles = persona_tables(spark, root)
+    store = train_churn_models(spark, root)
+    return reports.customer_profile(store.features(), segments, profiles, customer_risk_scoring(spark, root))
 
 
 def persona_churn_vs_predicted(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators.cleaning import CLEAN_COLUMNS
-from churnwise.schemas import CLEAN_LINES
+from churnwise.schemas import CLEAN_LINES, CUSTOMER_FEATURES, CUSTOMER_SEGMENTS, SEGMENT_PROFILES
+
+CUSTOMER_TABLES = {"features": CUSTOMER_FEATURES, "segments": CUSTOMER_SEGMENTS, "profiles": SEGMENT_PROFILES}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -51,3 +53,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         write_csv(df, path)
     else:
         df.write.mode("overwrite").parquet(path)
+
+
+def read_customer_table(spark: SparkSession, path: str, kind: str, fmt: str = "parquet") -> DataFrame:
+    """Reload a features, segments or profiles table with its declared schema."""
+    schema = CUSTOMER_TABLES[kind]
+    if fmt == "csv":
+        return (
+            spark.read.schema(schema)
+            .option("header", True)
+            .option("mode", "FAILFAST")
+            .option("escape", '"')
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+            .csv(path)
+        )
+    return spark.read.schema(schema).parquet(path)
