@@ -22,7 +22,7 @@ from churnwise.operators import evaluation, models, sampling, segmentation
 from churnwise.params import DEFAULT_PARAMS, DEFAULT_PERSONA_NAMES, MODEL_NAMES, RetentionParams
 from churnwise.plans.retail import tables
 from churnwise.schemas import CUSTOMER_SEGMENTS, EVALUATION_RECORD, FEATURE_MANIFEST, PREDICTORS, SEGMENT_PROFILES
-from churnwise.sources.store import path_exists, stored_dir
+from churnwise.sources.store import path_exists, path_lock, stored_dir
 
 log = logging.getLogger("churnwise")
 
@@ -94,8 +94,13 @@ class TrainedModels:
 def train_churn_models(spark: SparkSession, root: str, params: RetentionParams = DEFAULT_PARAMS, force: bool = False) -> TrainedModels:
     """Tune, fit, evaluate and store the three churn classifiers (once per input folder)."""
     store = TrainedModels(spark, root, params)
-    if store.complete() and not force:
-        return store
+    with path_lock(store.base):
+        if store.complete() and not force:
+            return store
+        return _train(spark, root, params, store)
+
+
+def _train(spark: SparkSession, root: str, params: RetentionParams, store: TrainedModels) -> TrainedModels:
     feats = stored_table(tables(spark, root, params).features(), store.path("features"))
     folded = stored_table(
         sampling.split_with_folds(feats, "churned", params.test_size, params.seed, params.n_folds), store.path("split")
@@ -304,29 +309,35 @@ def persona_tables(spark: SparkSession, root: str, params: RetentionParams = DEF
     """
     store_dir = artefact_dir(spark, root, params, "personas")
     marker = f"{store_dir}/_complete"
-    if not path_exists(spark, marker):
-        feats, points, _ = _points(spark, root, params)
-        k_table, assignments, k = segmentation.select_k(
-            points, params.ks, params.n_init, params.seed, params.kmeans_max_iter, params.silhouette_max_rows
-        )
-        k_table.coalesce(1).write.mode("overwrite").json(f"{store_dir}/k_report")
-        for row in k_table.orderBy("k").collect():
-            log.info("k=%d inertia=%.4f silhouette=%s chosen=%s", row["k"], row["inertia"], row["silhouette"], row["chosen"])
-        assigned = assignments[k].join(feats.select("customer_id", *segmentation.RFM, "churned"), "customer_id")
-        assigned = stored_table(assigned, f"{store_dir}/assigned")
-        playbook = segmentation.playbook_names(tables(spark, root, params).table("persona_playbook"), DEFAULT_PERSONA_NAMES)
-        profile_table = stored_table(
-            segmentation.profile_table(segmentation.segment_profiles(assigned), playbook), f"{store_dir}/segment_profiles"
-        )
-        segments = segmentation.customer_segments(assigned, profile_table.select("segment", "segment_name"))
-        segments.write.mode("overwrite").parquet(f"{store_dir}/customer_segments")
-        spark.createDataFrame([(k,)], "k int").coalesce(1).write.mode("overwrite").json(marker)
+    with path_lock(store_dir):
+        if not path_exists(spark, marker):
+            _build_personas(spark, root, params, store_dir, marker)
     return (
         spark.read.schema(CUSTOMER_SEGMENTS).parquet(f"{store_dir}/customer_segments"),
         spark.read.schema(SEGMENT_PROFILES).parquet(f"{store_dir}/segment_profiles"),
     )
 
 
+def _build_personas(spark: SparkSession, root: str, params: RetentionParams, store_dir: str, marker: str) -> None:
+    """Run the clustering, profiling and naming, and store the persona tables."""
+    feats, points, _ = _points(spark, root, params)
+    k_table, assignments, k = segmentation.select_k(
+        points, params.ks, params.n_init, params.seed, params.kmeans_max_iter, params.silhouette_max_rows
+    )
+    k_table.coalesce(1).write.mode("overwrite").json(f"{store_dir}/k_report")
+    for row in k_table.orderBy("k").collect():
+        log.info("k=%d inertia=%.4f silhouette=%s chosen=%s", row["k"], row["inertia"], row["silhouette"], row["chosen"])
+    assigned = assignments[k].join(feats.select("customer_id", *segmentation.RFM, "churned"), "customer_id")
+    assigned = stored_table(assigned, f"{store_dir}/assigned")
+    playbook = segmentation.playbook_names(tables(spark, root, params).table("persona_playbook"), DEFAULT_PERSONA_NAMES)
+    profile_table = stored_table(
+        segmentation.profile_table(segmentation.segment_profiles(assigned), playbook), f"{store_dir}/segment_profiles"
+    )
+    segments = segmentation.customer_segments(assigned, profile_table.select("segment", "segment_name"))
+    segments.write.mode("overwrite").parquet(f"{store_dir}/customer_segments")
+    spark.createDataFrame([(k,)], "k int").coalesce(1).write.mode("overwrite").json(marker)
+
+
 def rfm_persona_segmentation(spark: SparkSession, root: str) -> DataFrame:
     """The stored customer segment table: segment, persona name, RFM values and label."""
     return persona_tables(spark, root)[0]

@@ -11,12 +11,16 @@ mid-write leaves no marker and the table is rebuilt (overwriting).
 from __future__ import annotations
 
 import hashlib
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.session import output_dir
 
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
 INPUT_TABLES = ("invoice_lines", "admin_codes", "search_space", "persona_playbook", "profile_requests")
 
 
@@ -59,7 +63,14 @@ def stored(
     write = write or (lambda df, p: df.write.mode("overwrite").parquet(p))
     read = read or (lambda s, p: s.read.parquet(p))
     marker = f"{path}/_stored"
-    if not path_exists(spark, marker):
-        write(build(), f"{path}/data")
-        spark.createDataFrame([(path,)], "table string").coalesce(1).write.mode("overwrite").json(marker)
+    with path_lock(path):
+        if not path_exists(spark, marker):
+            write(build(), f"{path}/data")
+            spark.createDataFrame([(path,)], "table string").coalesce(1).write.mode("overwrite").json(marker)
     return read(spark, f"{path}/data")
+
+
+def path_lock(path: str) -> threading.Lock:
+    """One lock per stored path, so concurrent jobs in this process build a table once."""
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(path, threading.Lock())
