@@ -101,6 +101,7 @@ def train_churn_models(spark: SparkSession, root: str, params: RetentionParams =
 
 
 def _train(spark: SparkSession, root: str, params: RetentionParams, store: TrainedModels) -> TrainedModels:
+    """Searches, refits, evaluation and storage; the completion marker is written last."""
     feats = stored_table(tables(spark, root, params).features(), store.path("features"))
     folded = stored_table(
         sampling.split_with_folds(feats, "churned", params.test_size, params.seed, params.n_folds), store.path("split")
