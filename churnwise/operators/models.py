@@ -264,23 +264,58 @@ def fold_auc(family: str, params: dict, folded: DataFrame, fold: int, seed: int)
     return auc
 
 
+def _stored_results(spark: SparkSession, results_dir: str | None) -> dict[tuple[int, int], float]:
+    """Fold scores already stored by an earlier, interrupted run of the same search."""
+    if not results_dir:
+        return {}
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(results_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return {}
+    rows = spark.read.schema("trial int, fold int, auc double").json(f"{results_dir}/*/*.json").collect()
+    return {(r["trial"], r["fold"]): r["auc"] for r in rows}
+
+
 def random_search(
-    family: str, folded: DataFrame, space: list[dict], n_iter: int = 15, k: int = 5, seed: int = 42, parallel: int = 8
+    family: str,
+    folded: DataFrame,
+    space: list[dict],
+    n_iter: int = 15,
+    k: int = 5,
+    seed: int = 42,
+    parallel: int = 8,
+    results_dir: str | None = None,
 ) -> list[dict]:
     """Score every draw by mean k-fold ROC-AUC; fits run as concurrent Spark jobs.
 
+    With ``results_dir`` every fold score is stored as soon as it is known and
+    a rerun skips the fits already scored, so an interrupted search resumes.
     Returns one dict per trial: trial, params, cv_roc_auc, is_best (highest
     mean, lowest trial on ties).
     """
+    spark = folded.sparkSession
     draws = draw_parameters(space, n_iter, seed)
+    done = _stored_results(spark, results_dir)
     # Longest fits first (more trees, deeper), so concurrent fits finish together.
     cost = {t: float(d.get("n_estimators", 1)) * float(d.get("max_depth", 1)) for t, d in enumerate(draws)}
-    jobs = sorted(((t, f) for t in range(len(draws)) for f in range(k)), key=lambda tf: -cost[tf[0]])
+    jobs = sorted(
+        ((t, f) for t in range(len(draws)) for f in range(k) if (t, f) not in done), key=lambda tf: -cost[tf[0]]
+    )
+
+    def score(tf):
+        auc = fold_auc(family, draws[tf[0]], folded, tf[1], seed)
+        if results_dir:
+            spark.createDataFrame([(tf[0], tf[1], auc)], "trial int, fold int, auc double").coalesce(1).write.mode(
+                "overwrite"
+            ).json(f"{results_dir}/t{tf[0]}_f{tf[1]}")
+        return tf, auc
+
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        aucs = list(pool.map(lambda tf: fold_auc(family, draws[tf[0]], folded, tf[1], seed), jobs))
+        done.update(dict(pool.map(score, jobs)))
     trials = []
     for t, d in enumerate(draws):
-        vals = [a for (tt, _), a in zip(jobs, aucs) if tt == t]
+        vals = [done[(t, f)] for f in range(k) if (t, f) in done]
         trials.append({"trial": t, "params": d, "cv_roc_auc": float(np.nanmean(vals)) if vals else float("nan")})
     best = max(trials, key=lambda r: (r["cv_roc_auc"], -r["trial"]))
     for r in trials:

@@ -112,10 +112,18 @@ def _train(spark: SparkSession, root: str, params: RetentionParams, store: Train
 
     trial_rows, fitted = [], {}
     for i, family in enumerate(MODEL_NAMES):
-        trials = models.random_search(family, train, space.get(family, []), params.n_iter, params.n_folds, params.seed + i)
+        trials = models.random_search(
+            family, train, space.get(family, []), params.n_iter, params.n_folds, params.seed + i,
+            results_dir=store.path(f"search/{family}"),
+        )
         best = next(t for t in trials if t["is_best"])
-        model = models.FITTERS[family](train, best["params"], params.seed)
-        model.write().overwrite().save(store.path(f"models/{family}"))
+        refit_marker = store.path(f"models/{family}_refit")
+        if path_exists(spark, refit_marker):
+            model = store.model(family)
+        else:
+            model = models.FITTERS[family](train, best["params"], params.seed)
+            model.write().overwrite().save(store.path(f"models/{family}"))
+            spark.createDataFrame([(family,)], "model string").coalesce(1).write.mode("overwrite").json(refit_marker)
         fitted[family] = (model, best)
         for t in trials:
             trial_rows.append(
