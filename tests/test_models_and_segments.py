@@ -133,3 +133,35 @@ def test_kmeans_recovers_planted_clusters(spark):
     pairs = joined.groupBy("truth").agg(F.countDistinct("segment").alias("n")).collect()
     assert all(r["n"] == 1 for r in pairs)
     assert joined.select("segment").distinct().count() == 4
+
+
+def test_search_resumes_from_stored_fold_scores(spark, tmp_path, monkeypatch):
+    from churnwise.operators import models
+    from churnwise.schemas import PREDICTORS
+
+    rng = random.Random(3)
+    rows = []
+    for i in range(120):
+        vals = [rng.random() for _ in PREDICTORS]
+        vals[-1] = rng.random() < 0.3
+        rows.append((i, *vals, int(vals[0] + rng.random() * 0.5 > 0.8)))
+    schema = "customer_id long, " + ", ".join(
+        f"{c} {'boolean' if c == 'has_returns' else 'double'}" for c in PREDICTORS
+    ) + ", churned int"
+    folded = sampling.split_with_folds(spark.createDataFrame(rows, schema), k=2).filter("NOT is_test")
+    space = [
+        {"parameter": "C", "distribution": "log_uniform", "low": 0.01, "high": 10.0, "choices": None},
+        {"parameter": "l1_ratio", "distribution": "uniform", "low": 0.0, "high": 1.0, "choices": None},
+    ]
+    results = str(tmp_path / "search")
+    first = models.random_search("logistic_regression", folded, space, n_iter=2, k=2, seed=5, results_dir=results)
+
+    def no_refit(*args, **kwargs):
+        raise AssertionError("a stored fold score was recomputed")
+
+    monkeypatch.setattr(models, "fold_auc", no_refit)
+    again = models.random_search("logistic_regression", folded, space, n_iter=2, k=2, seed=5, results_dir=results)
+    assert [t["cv_roc_auc"] for t in again] == [t["cv_roc_auc"] for t in first]
+    assert sum(t["is_best"] for t in again) == 1
+    for t in first:
+        assert 0.01 <= t["params"]["C"] <= 10.0 and 0.0 <= t["params"]["l1_ratio"] <= 1.0
