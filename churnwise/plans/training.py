@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from churnwise.sources.store import path_exists, path_lock, stored_dir
 
 log = logging.getLogger("churnwise")
 
+ROWS_PER_PARTITION = 200_000
+
 # Largest search-space table brought to the driver (it lists parameter ranges).
 MAX_SEARCH_ROWS = 10_000
 
@@ -105,7 +108,11 @@ def _train(spark: SparkSession, root: str, params: RetentionParams, store: Train
     feats = stored_table(tables(spark, root, params).features(), store.path("features"))
     folded = stored_table(
         sampling.split_with_folds(feats, "churned", params.test_size, params.seed, params.n_folds), store.path("split")
-    ).cache()
+    )
+    # Many concurrent fits on a small cohort are bound by task scheduling:
+    # one partition per ~200k customers keeps a large cohort fully parallel.
+    n_rows = folded.count()
+    folded = folded.coalesce(max(1, min(folded.rdd.getNumPartitions(), math.ceil(n_rows / ROWS_PER_PARTITION)))).cache()
     train = folded.filter(~F.col("is_test"))
     test = folded.filter(F.col("is_test"))
     space = search_space(spark, root)
