@@ -137,6 +137,7 @@ def test_leakage_check_fails_on_overlap(spark, clean):
 
 def test_csv_parts_with_other_headers(spark, tmp_path):
     """Two CSV parts, columns in another order and spelled the shop's way, are appended by name."""
+    # made-up invoice lines for the test
     a = tmp_path / "a.csv"
     a.write_text(
         "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n"

@@ -122,6 +122,7 @@ def test_class_weights(spark):
 
 def test_kmeans_recovers_planted_clusters(spark):
     rng = random.Random(1)
+    # made-up points around four planted centres
     centres = [(-5, -5, 0), (5, 5, 0), (5, -5, 5), (-5, 5, -5)]
     rows = []
     for c, (x, y, z) in enumerate(centres):
@@ -140,6 +141,7 @@ def test_search_resumes_from_stored_fold_scores(spark, tmp_path, monkeypatch):
     from churnwise.schemas import PREDICTORS
 
     rng = random.Random(3)
+    # made-up customers for the test
     rows = []
     for i in range(120):
         vals = [rng.random() for _ in PREDICTORS]
