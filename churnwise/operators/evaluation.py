@@ -6,9 +6,9 @@ aggregation grouped by model, so adding customers adds tasks, not memory.
 
 The ROC-AUC is exact (Mann-Whitney form, ties count one half) and never
 sorts one model's scores in a single task: scores are first collapsed to
-(model, score) counts, then bucketed by score; the negatives below a score
-are the negatives of lower buckets (a small per-bucket prefix sum) plus the
-lower scores of its own bucket (a window per (model, bucket)).
+(model, score) counts, then range-sorted across the cluster; the negatives
+below a score are a running count within its sort partition plus the totals
+of earlier partitions.
 """
 
 from __future__ import annotations
@@ -18,9 +18,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.columns import safe_ratio
 from churnwise.params import MODEL_NAMES
-
-# Score buckets for the exact AUC; scores are probabilities in [0, 1].
-AUC_BUCKETS = 4096
+from churnwise.session import shared_dir
 
 
 def model_order():
@@ -68,35 +66,33 @@ def classification_metrics(counts: DataFrame) -> DataFrame:
 
 
 def roc_auc(scored: DataFrame) -> DataFrame:
-    """Exact area under the ROC curve per model; null when a class is empty."""
+    """Exact area under the ROC curve per model; null when a class is empty.
+
+    Scores collapse to (model, score) counts; these are range-sorted across
+    the cluster and checkpointed with partition and local order. Negatives
+    below each score are the running count inside its partition plus the
+    per-model totals of earlier partitions (a table of one row per partition
+    and model, broadcast).
+    """
+    shared_dir(scored.sparkSession)
     per_score = scored.groupBy("model", "probability").agg(
         F.count_if(F.col("churned") == 1).alias("pos"),
         F.count_if(F.col("churned") == 0).alias("neg"),
     )
-    bucket = F.least(F.floor(F.col("probability") * AUC_BUCKETS), F.lit(AUC_BUCKETS - 1)).cast("int")
-    per_score = per_score.withColumn("bucket", bucket)
-    per_bucket = per_score.groupBy("model", "bucket").agg(F.sum("neg").alias("bucket_neg"))
-    below_bucket = per_bucket.withColumn(
-        "neg_before_bucket",
-        F.coalesce(
-            F.sum("bucket_neg").over(
-                Window.partitionBy("model").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("model", "bucket", "neg_before_bucket")
-    within = per_score.withColumn(
-        "neg_before_in_bucket",
-        F.coalesce(
-            F.sum("neg").over(
-                Window.partitionBy("model", "bucket").orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
+    tagged = (
+        per_score.orderBy("model", "probability")
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
-    joined = within.join(below_bucket, ["model", "bucket"])
-    below = F.col("neg_before_bucket") + F.col("neg_before_in_bucket")
-    wins = F.col("pos").cast("double") * (below.cast("double") + 0.5 * F.col("neg").cast("double"))
+    part_totals = tagged.groupBy("_part", "model").agg(F.sum("neg").alias("_neg"))
+    before = Window.partitionBy("model").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = part_totals.select("_part", "model", F.coalesce(F.sum("_neg").over(before), F.lit(0)).alias("_carry"))
+    local = Window.partitionBy("_part", "model").orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)
+    within = tagged.withColumn("_below_local", F.coalesce(F.sum("neg").over(local), F.lit(0)))
+    joined = within.join(F.broadcast(carried), ["_part", "model"])
+    below = (F.col("_carry") + F.col("_below_local")).cast("double")
+    wins = F.col("pos").cast("double") * (below + 0.5 * F.col("neg").cast("double"))
     per_model = joined.groupBy("model").agg(
         F.sum(wins).alias("wins"), F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg")
     )

@@ -167,3 +167,22 @@ def test_search_resumes_from_stored_fold_scores(spark, tmp_path, monkeypatch):
     assert sum(t["is_best"] for t in again) == 1
     for t in first:
         assert 0.01 <= t["params"]["C"] <= 10.0 and 0.0 <= t["params"]["l1_ratio"] <= 1.0
+
+
+def test_exact_auc_across_many_sort_partitions(spark):
+    rng = random.Random(9)
+    # made-up scores for three models, forced over many sort partitions
+    rows = [(m, i, int(rng.random() < 0.35), round(rng.random(), 3)) for m in ("a", "b", "c") for i in range(700)]
+    scored = spark.createDataFrame(rows, "model string, customer_id long, churned int, probability double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {r["model"]: r["roc_auc"] for r in evaluation.roc_auc(scored).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for m in ("a", "b", "c"):
+        pos = [p for mm, _, y, p in rows if mm == m and y]
+        neg = [p for mm, _, y, p in rows if mm == m and not y]
+        wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a, b in itertools.product(pos, neg))
+        assert got[m] == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
