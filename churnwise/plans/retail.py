@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import analytics, cleaning, features, quality
 from churnwise.params import DEFAULT_PARAMS, RetentionParams
-from churnwise.session import output_dir
+from churnwise.session import apply_session_defaults, output_dir
 from churnwise.sources import store, writers
 from churnwise.sources.tables import admin_code_list, read_raw_lines, read_table, table_path
 
@@ -31,6 +31,7 @@ class RetailTables:
     """Lazy access to the tables below ``root`` and the frames derived from them."""
 
     def __init__(self, spark: SparkSession, root: str, params: RetentionParams = DEFAULT_PARAMS):
+        apply_session_defaults(spark)
         self.spark = spark
         self.root = root
         self.params = params

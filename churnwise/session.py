@@ -34,8 +34,10 @@ def build_session(master: str | None = None, app_name: str = "churnwise", **conf
 
 
 def apply_session_defaults(spark: SparkSession) -> None:
-    """Pin the runtime settings the jobs depend on (time zone, ANSI mode)."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Pin the session time zone to UTC: day counts and calendar fields of the
+    zone-less invoice times must not shift with a daylight-saving zone."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 _SHARED: dict[str, str] = {}
