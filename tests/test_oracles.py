@@ -54,3 +54,10 @@ def test_matches_reference_sql(spark, sf001, name):
     sql, key = CASES[name]
     got = getattr(retail, name)(spark, sf001)
     assert_same(got, duck(sf001, sql), key)
+
+
+def test_class_weights_match_reference_sql(spark, sf001):
+    from churnwise.operators import sampling_sql
+    from churnwise.plans import training
+
+    assert_same(training.class_weights(spark, sf001), duck(sf001, sampling_sql.CLASS_WEIGHTS_SQL), ("scheme", "churned"))
