@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.columns import minmax_scaled, numpy_round2
 from churnwise.operators.cleaning import with_position
+from churnwise.session import shared_dir
 
 RFM = ("recency", "frequency", "monetary_gross")
 Z_COLUMNS = ("z_recency", "z_frequency", "z_monetary")
@@ -204,20 +205,40 @@ def select_k(points: DataFrame, ks=(4, 5, 6, 7), n_init: int = 10, seed: int = 4
 def exact_medians(assigned: DataFrame, group: str, columns) -> DataFrame:
     """Exact interpolated medians of each column per group, without one task per group.
 
-    Each column is range-sorted by (group, value) across the cluster and
-    numbered; a group's middle positions follow from its count.
+    Each column is first reduced to (group, value) counts, which are
+    range-sorted across the cluster; a value's first position in its group is
+    the running count within its sort partition plus the group's totals in
+    earlier partitions (one small row per partition and group).
+    The median averages the values at the two middle positions.
     """
+    shared_dir(assigned.sparkSession)
     sizes = assigned.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     result = sizes
     for c in columns:
-        ordered = assigned.select(group, F.col(c).cast("double").alias("_v")).orderBy(group, "_v")
-        numbered = with_position(ordered, "_pos")
-        starts = numbered.groupBy(group).agg(F.min("_pos").alias("_start"))
-        local = numbered.join(starts, group).join(sizes, group).withColumn("_i", F.col("_pos") - F.col("_start"))
+        counts = assigned.groupBy(group, F.col(c).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_k"))
+        tagged = (
+            counts.orderBy(group, "_v")
+            .withColumn("_part", F.spark_partition_id())
+            .withColumn("_local", F.monotonically_increasing_id())
+            .checkpoint(eager=True)
+        )
+        totals = tagged.groupBy("_part", group).agg(F.sum("_k").alias("_t"))
+        earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        carried = totals.select("_part", group, F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_carry"))
+        local = Window.partitionBy("_part", group).orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)
+        starts = (
+            tagged.withColumn("_below", F.coalesce(F.sum("_k").over(local), F.lit(0)))
+            .join(carried, ["_part", group])
+            .join(sizes, group)
+            .withColumn("_start", F.col("_carry") + F.col("_below"))
+        )
         lo = F.floor((F.col("_n") - 1) / 2)
         hi = F.floor(F.col("_n") / 2)
-        mids = local.filter((F.col("_i") == lo) | (F.col("_i") == hi))
-        med = mids.groupBy(group).agg(F.avg("_v").alias(f"{c}_median"))
+        covers_lo = (F.col("_start") <= lo) & (lo < F.col("_start") + F.col("_k"))
+        covers_hi = (F.col("_start") <= hi) & (hi < F.col("_start") + F.col("_k"))
+        med = starts.filter(covers_lo | covers_hi).groupBy(group).agg(
+            ((F.max(F.when(covers_lo, F.col("_v"))) + F.max(F.when(covers_hi, F.col("_v")))) / 2.0).alias(f"{c}_median")
+        )
         result = result.join(med, group, "left")
     return result.drop("_n")
 
