@@ -309,12 +309,11 @@ def kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
     return segmentation.kmeans_segments(points, 4, p.n_init, p.seed, p.kmeans_max_iter)
 
 
-def select_k(spark: SparkSession, root: str) -> DataFrame:
-    """Inertia and silhouette for k = 4..7 and the chosen k."""
-    p = DEFAULT_PARAMS
-    _, points, _ = _points(spark, root)
-    table, _, _ = segmentation.select_k(points, p.ks, p.n_init, p.seed, p.kmeans_max_iter, p.silhouette_max_rows)
-    return table
+def select_k(spark: SparkSession, root: str, params: RetentionParams = DEFAULT_PARAMS) -> DataFrame:
+    """Inertia and silhouette for k = 4..7 and the chosen k, as stored by the persona job."""
+    persona_tables(spark, root, params)
+    store_dir = artefact_dir(spark, root, params, "personas")
+    return spark.read.schema("k int, inertia double, silhouette double, chosen boolean").json(f"{store_dir}/k_report")
 
 
 def persona_tables(spark: SparkSession, root: str, params: RetentionParams = DEFAULT_PARAMS) -> tuple[DataFrame, DataFrame]:
