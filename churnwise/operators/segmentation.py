@@ -25,6 +25,8 @@ from churnwise.session import shared_dir
 RFM = ("recency", "frequency", "monetary_gross")
 Z_COLUMNS = ("z_recency", "z_frequency", "z_monetary")
 MAX_PERSONAS = 7
+# Largest clustering scored exactly (every customer against every other).
+EXACT_SILHOUETTE_ROWS = 50_000
 # Largest persona list brought to the driver; the playbook is a short reference table.
 MAX_PLAYBOOK_ROWS = 1000
 
@@ -92,13 +94,15 @@ def kmeans_segments(points: DataFrame, k: int = 4, n_init: int = 10, seed: int =
     return assigned.select("customer_id", F.col("segment").cast("int").alias("segment"), F.lit(float(inertia)).alias("inertia"))
 
 
-def _silhouette_scores(points: DataFrame, reference: pd.DataFrame, chunk: int = 512) -> DataFrame:
+def _silhouette_scores(points: DataFrame, reference: pd.DataFrame) -> DataFrame:
     """Per point: Euclidean silhouette against the broadcast reference points.
 
-    Tasks take Arrow batches of points and compare them, ``chunk`` rows at a
-    time, with the bounded reference set in numpy.
+    Tasks take Arrow batches of points and compare them with the bounded
+    reference set in numpy, in chunks sized to keep each distance block near
+    four million entries.
     """
     spark = points.sparkSession
+    chunk = max(1, 4_000_000 // max(1, len(reference)))
     ref_xyz = reference[list(Z_COLUMNS)].to_numpy(dtype=float)
     ref_seg = reference["segment"].to_numpy()
     ref_id = reference["customer_id"].to_numpy()
@@ -157,14 +161,17 @@ def silhouette_reference(points: DataFrame, max_rows: int = 5000, seed: int = 42
     return sample, len(sample)
 
 
-def segment_silhouette(points: DataFrame, max_rows: int = 5000, seed: int = 42) -> DataFrame:
+def segment_silhouette(
+    points: DataFrame, max_rows: int = 5000, seed: int = 42, exact_rows: int = EXACT_SILHOUETTE_ROWS
+) -> DataFrame:
     """Mean Euclidean silhouette per segment and overall.
 
-    Exact when the input has at most ``max_rows`` points; beyond that every
-    point is scored against the seeded reference sample (see
-    ``silhouette_reference``), which keeps the work linear in the points.
+    Exact (every customer against every other) when there are at most
+    ``exact_rows`` customers; beyond that every customer is scored against
+    the seeded ``max_rows`` reference sample, which keeps the work linear.
     """
-    reference, _ = silhouette_reference(points, max_rows, seed)
+    n = points.limit(exact_rows + 1).count()
+    reference, _ = silhouette_reference(points, exact_rows if n <= exact_rows else max_rows, seed)
     scored = _silhouette_scores(points, reference)
     per_segment = scored.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"), F.avg("s").alias("mean_silhouette"))
     w = Window.partitionBy()
