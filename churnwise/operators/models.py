@@ -57,10 +57,6 @@ PUBLISHED_PARAMS = {
 }
 
 
-def predictor_columns() -> list[str]:
-    return list(PREDICTORS)
-
-
 def _prepare_stage() -> SQLTransformer:
     """Predictors as doubles (``has_returns`` as 0/1), label as double, weight kept if present."""
     cols = ", ".join(f"CAST({c} AS DOUBLE) AS __p_{c}" for c in PREDICTORS)

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import minmax_scaled, numpy_round2
-from churnwise.operators.cleaning import with_position
 from churnwise.session import shared_dir
 
 RFM = ("recency", "frequency", "monetary_gross")
@@ -390,8 +389,3 @@ def segment_summary(profiles: DataFrame, names: DataFrame, recs: DataFrame) -> D
         F.concat(F.lit("£"), _grouped_int(F.col("monetary_mean"))).alias("avg_monetary"),
         "recommendation",
     )
-
-
-def position_rank(df: DataFrame, order_cols, name: str = "rank") -> DataFrame:
-    """1-based position in a total order, computed without an unpartitioned window."""
-    return with_position(df.orderBy(*order_cols), name)
