@@ -97,3 +97,21 @@ def test_merge_matches_brute_force(spark, lines):
         for r in cleaning.clean_lines(df, []).collect()
     }
     assert got == _brute_force_merge(lines)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from([0, 0, 0, 1, 2]), st.integers(0, 40)), min_size=1, max_size=200))
+def test_exact_medians_match_numpy(spark, pairs):
+    import numpy as np
+
+    from churnwise.operators.segmentation import exact_medians
+
+    # made-up (segment, value) pairs; segment 0 dominates
+    df = spark.createDataFrame(pairs, "segment int, v long").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["segment"]: r["v_median"] for r in exact_medians(df, "segment", ["v"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    expected = {s: float(np.median([v for g, v in pairs if g == s])) for s in {g for g, _ in pairs}}
+    assert got == pytest.approx(expected)
