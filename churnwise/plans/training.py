@@ -158,6 +158,12 @@ def _train(spark: SparkSession, root: str, params: RetentionParams, store: Train
         )
     )
     record.coalesce(1).write.mode("overwrite").json(store.path("evaluation_record"))
+    stored_record = store.record()
+    board = evaluation.model_leaderboard(
+        stored_record.select("model", "accuracy", "precision", "recall", "f1_score"), stored_record.select("model", "roc_auc")
+    )
+    for row in board.filter("is_champion").collect():
+        log.info("champion by hold-out ROC-AUC: %s (%.4f)", row["model"], row["roc_auc"])
     spark.createDataFrame([(list(PREDICTORS), len(PREDICTORS))], FEATURE_MANIFEST).coalesce(1).write.mode(
         "overwrite"
     ).json(store.path("feature_manifest"))
