@@ -115,3 +115,13 @@ def test_exact_medians_match_numpy(spark, pairs):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     expected = {s: float(np.median([v for g, v in pairs if g == s])) for s in {g for g, _ in pairs}}
     assert got == pytest.approx(expected)
+
+
+def test_funnel_identity_and_backtest_matches_kpis(spark, sf01):
+    funnel = retail.cohort_funnel(spark, sf01).first()
+    assert funnel["failed_tenure"] + funnel["failed_frequency"] - funnel["failed_both"] == funnel["excluded"]
+    kpi = retail.executive_kpis(spark, sf01).first()
+    row = retail.churn_rate_by_cutoff(spark, sf01).filter(F.col("cutoff") == dt.datetime(2011, 6, 1)).first()
+    assert row["customers"] == kpi["total_customers"]
+    assert row["churn_rate"] == pytest.approx(kpi["churn_rate"])
+    assert row["revenue_at_risk"] == pytest.approx(kpi["revenue_at_risk"])
