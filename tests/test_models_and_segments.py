@@ -186,3 +186,20 @@ def test_exact_auc_across_many_sort_partitions(spark):
         neg = [p for mm, _, y, p in rows if mm == m and not y]
         wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a, b in itertools.product(pos, neg))
         assert got[m] == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
+
+
+def test_kmeans_laws_at_convergence(spark, sf01):
+    import numpy as np
+
+    from churnwise.plans import retail
+
+    points = segmentation.standardize_rfm(retail.tables(spark, sf01).features()).cache()
+    seg = segmentation.kmeans_segments(points, k=4, n_init=3).join(points, "customer_id").toPandas()
+    xyz = seg[["z_recency", "z_frequency", "z_monetary"]].to_numpy()
+    labels = seg["segment"].to_numpy()
+    centres = np.stack([xyz[labels == c].mean(axis=0) for c in range(4)])
+    d2 = ((xyz[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    own = d2[np.arange(len(labels)), labels]
+    assert (own <= d2.min(axis=1) + 1e-9).all()
+    assert seg["inertia"].iloc[0] == pytest.approx(own.sum(), rel=1e-6)
+    assert len(set(labels)) == 4
