@@ -203,3 +203,17 @@ def test_kmeans_laws_at_convergence(spark, sf01):
     assert (own <= d2.min(axis=1) + 1e-9).all()
     assert seg["inertia"].iloc[0] == pytest.approx(own.sum(), rel=1e-6)
     assert len(set(labels)) == 4
+
+
+def test_forest_quality_and_repeatability(spark, sf01):
+    from churnwise.plans import training
+
+    first = training.fit_random_forest_churn(spark, sf01).withColumn("model", F.lit("random_forest")).cache()
+    auc = evaluation.roc_auc(first).first()["roc_auc"]
+    assert auc >= 0.65
+    again = training.fit_random_forest_churn(spark, sf01)
+    worst = first.join(again.withColumnRenamed("probability", "p2"), ["customer_id", "churned"]).select(
+        F.max(F.abs(F.col("probability") - F.col("p2")))
+    ).first()[0]
+    assert worst == 0.0
+    assert first.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
