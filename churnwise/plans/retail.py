@@ -2,8 +2,10 @@
 
 Each job takes a session and the folder holding ``invoice_lines``,
 ``admin_codes`` and the other tables (``<root>/<name>.parquet``) and returns
-a DataFrame; nothing is collected except the small admin-code list, which
-becomes a literal filter pushed into the Parquet scan.
+a DataFrame. The clean table is built once per input version and stored in
+the shared folder, partitioned by year and month, so later jobs read it with
+partition and column pruning. Nothing is collected except the small
+admin-code list, which becomes a literal filter pushed into the scan.
 """
 
 from __future__ import annotations
