@@ -273,47 +273,86 @@ def _stored_results(spark: SparkSession, results_dir: str | None) -> dict[tuple[
     return {(r["trial"], r["fold"]): r["auc"] for r in rows}
 
 
-def random_search(
-    family: str,
+def _fit_cost(family: str, params: dict) -> float:
+    """Rough relative cost of one fit, to start the longest fits first."""
+    depth = float(params.get("max_depth", 1))
+    if family == "boosted_trees":
+        return float(params.get("n_estimators", 1)) * (depth + 2)
+    if family == "random_forest":
+        return 5.0 * (depth + 2)
+    return 10.0
+
+
+def random_searches(
     folded: DataFrame,
-    space: list[dict],
+    spaces: dict[str, list[dict]],
     n_iter: int = 15,
     k: int = 5,
-    seed: int = 42,
+    seeds: dict[str, int] | None = None,
     parallel: int = 8,
-    results_dir: str | None = None,
-) -> list[dict]:
-    """Score every draw by mean k-fold ROC-AUC; fits run as concurrent Spark jobs.
-
-    With ``results_dir`` every fold score is stored as soon as it is known and
-    a rerun skips the fits already scored, so an interrupted search resumes.
-    Returns one dict per trial: trial, params, cv_roc_auc, is_best (highest
-    mean, lowest trial on ties).
+    results_dirs: dict[str, str] | None = None,
+) -> dict[str, list[dict]]:
+    """Random searches of several model families sharing one pool of concurrent fits.
+
+    Every draw is scored by its mean k-fold ROC-AUC. Fits of all families are
+    interleaved, longest first, so short fits fill the gaps left by long
+    sequential boosting. With ``results_dirs`` each fold score is stored as
+    soon as it is known and a rerun skips the fits already scored. Returns,
+    per family, one dict per trial: trial, params, cv_roc_auc, is_best
+    (highest mean, lowest trial on ties).
     """
     spark = folded.sparkSession
-    draws = draw_parameters(space, n_iter, seed)
-    done = _stored_results(spark, results_dir)
-    # Longest fits first (more trees, deeper), so concurrent fits finish together.
-    cost = {t: float(d.get("n_estimators", 1)) * float(d.get("max_depth", 1)) for t, d in enumerate(draws)}
+    seeds = seeds or {}
+    results_dirs = results_dirs or {}
+    draws = {fam: draw_parameters(space, n_iter, seeds.get(fam, 42)) for fam, space in spaces.items()}
+    done = {fam: _stored_results(spark, results_dirs.get(fam)) for fam in spaces}
     jobs = sorted(
-        ((t, f) for t in range(len(draws)) for f in range(k) if (t, f) not in done), key=lambda tf: -cost[tf[0]]
+        (
+            (fam, t, f)
+            for fam in spaces
+            for t in range(len(draws[fam]))
+            for f in range(k)
+            if (t, f) not in done[fam]
+        ),
+        key=lambda j: -_fit_cost(j[0], draws[j[0]][j[1]]),
     )
 
-    def score(tf):
-        auc = fold_auc(family, draws[tf[0]], folded, tf[1], seed)
-        if results_dir:
-            spark.createDataFrame([(tf[0], tf[1], auc)], "trial int, fold int, auc double").coalesce(1).write.mode(
+    def score(job):
+        fam, t, f = job
+        auc = fold_auc(fam, draws[fam][t], folded, f, seeds.get(fam, 42))
+        if results_dirs.get(fam):
+            spark.createDataFrame([(t, f, auc)], "trial int, fold int, auc double").coalesce(1).write.mode(
                 "overwrite"
-            ).json(f"{results_dir}/t{tf[0]}_f{tf[1]}")
-        return tf, auc
+            ).json(f"{results_dirs[fam]}/t{t}_f{f}")
+        return job, auc
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        done.update(dict(pool.map(score, jobs)))
-    trials = []
-    for t, d in enumerate(draws):
-        vals = [done[(t, f)] for f in range(k) if (t, f) in done]
-        trials.append({"trial": t, "params": d, "cv_roc_auc": float(np.nanmean(vals)) if vals else float("nan")})
-    best = max(trials, key=lambda r: (r["cv_roc_auc"], -r["trial"]))
-    for r in trials:
-        r["is_best"] = r["trial"] == best["trial"]
-    return trials
+        for (fam, t, f), auc in pool.map(score, jobs):
+            done[fam][(t, f)] = auc
+    out = {}
+    for fam in spaces:
+        trials = []
+        for t, d in enumerate(draws[fam]):
+            vals = [done[fam][(t, f)] for f in range(k) if (t, f) in done[fam]]
+            trials.append({"trial": t, "params": d, "cv_roc_auc": float(np.nanmean(vals)) if vals else float("nan")})
+        best = max(trials, key=lambda r: (r["cv_roc_auc"], -r["trial"]))
+        for r in trials:
+            r["is_best"] = r["trial"] == best["trial"]
+        out[fam] = trials
+    return out
+
+
+def random_search(
+    family: str,
+    folded: DataFrame,
+    space: list[dict],
+    n_iter: int = 15,
+    k: int = 5,
+    seed: int = 42,
+    parallel: int = 8,
+    results_dir: str | None = None,
+) -> list[dict]:
+    """The random search of one model family (see ``random_searches``)."""
+    return random_searches(
+        folded, {family: space}, n_iter, k, {family: seed}, parallel, {family: results_dir} if results_dir else None
+    )[family]

@@ -118,11 +118,16 @@ def _train(spark: SparkSession, root: str, params: RetentionParams, store: Train
     space = search_space(spark, root)
 
     trial_rows, fitted = [], {}
-    for i, family in enumerate(MODEL_NAMES):
-        trials = models.random_search(
-            family, train, space.get(family, []), params.n_iter, params.n_folds, params.seed + i,
-            results_dir=store.path(f"search/{family}"),
-        )
+    searches = models.random_searches(
+        train,
+        {family: space.get(family, []) for family in MODEL_NAMES},
+        params.n_iter,
+        params.n_folds,
+        {family: params.seed + i for i, family in enumerate(MODEL_NAMES)},
+        results_dirs={family: store.path(f"search/{family}") for family in MODEL_NAMES},
+    )
+    for family in MODEL_NAMES:
+        trials = searches[family]
         best = next(t for t in trials if t["is_best"])
         refit_marker = store.path(f"models/{family}_refit")
         if path_exists(spark, refit_marker):
