@@ -6,11 +6,10 @@ documents have most of the smallest hashes of their union in common, so
 1. documents with equal shingle sets become one class;
 2. inverted lists of the retained values that classes share give candidates. Of each sketch only
    its rarest values are looked up: as many as must hold one common value if the pair is linked;
-3. the sketch of a pair's union estimates its similarity and drops clear misses;
-4. the full shingle sets decide.
-
-Long lists never become all pairs at once. In each round a class meets one member of the largest
-component in its lists, and only classes of different components still have to meet.
+3. the classes that met there build such lists once more from their full sets, where the number
+   of values that a linked pair must share is exact;
+4. classes that lists connect are a family. It is cut into blocks, and a task compares two blocks:
+   overlaps of sketches drop clear misses, and the full sets decide. Only links leave the task.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.components import components
@@ -38,7 +37,8 @@ class Likeness:
     percent: int = 80
     k: int = 64
     miss: float = 1e-6  # chance of overlooking a pair that is exactly at the limit
-    rounds: int = 3  # of meeting one member of the largest component, before all remaining pairs
+    block_classes: int = 512  # at most about so many classes in a block,
+    block_values: int = 400_000  # and so many shingles
 
     def least_common(self, size: int) -> int:
         """Values that two linked sketches of ``size`` share, but for the chance ``miss``."""
@@ -106,71 +106,101 @@ def sketches(docs: DataFrame, likeness: Likeness, id_column: str, text_column: s
     return texts.mapInArrow(read, "doc_id long, n_shingles long, same binary, sketch array<long>")
 
 
-def shared_lists(classes: DataFrame, likeness: Likeness) -> DataFrame:
-    """(value, class): inverted lists with the retained values under which linked classes must meet."""
-    retained = classes.select("class", F.explode("sketch").alias("value"))
-    frequent = stored(retained.groupBy("value").agg(F.count("*").alias("held")).filter("held > 1"), "shared_values")
-    shared = retained.join(frequent, "value")
-    rank = Window.partitionBy("class").orderBy("held", "value")
-    shared = shared.select("class", "value", F.row_number().over(rank).alias("rank"), F.count("*").over(Window.partitionBy("class")).alias("shared"))
-    looked_up = F.lit([n - likeness.least_common(n) + 1 for n in range(1, likeness.k + 1)])
-    sizes = classes.select("class", F.size("sketch").alias("size"))
-    # Values held by one class only are the rarest of all, and come first.
-    within = F.col("rank") + F.col("size") - F.col("shared") <= F.element_at(looked_up, F.col("size"))
-    return stored(shared.join(sizes, "class").filter(within).select("value", "class"), "lists")
-
+def shared_lists(values: DataFrame, least_common: Column) -> DataFrame:
+    """(value, class) under which linked classes must meet, for ``values`` (class, size, values).
 
-def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Those of ``pairs`` (a, b) that the union's sketch lets pass and the full sets confirm."""
-
-    def estimate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            passed = []
-            for a, b in zip(batch["sketch_a"], batch["sketch_b"]):
-                a, b = a.values.to_numpy(), b.values.to_numpy()
-                union = np.union1d(a, b)[: likeness.k]
-                common = np.intersect1d(a, b, assume_unique=True)
-                passed.append(np.isin(common, union).sum() >= likeness.least_common(len(union)))
-            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for a, b in zip(batch["set_a"], batch["set_b"]):
-                a, b = np.frombuffer(a.as_py(), np.int64), np.frombuffer(b.as_py(), np.int64)
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                linked.append(100 * common >= likeness.percent * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    def both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(table.select(F.col("class").alias(side), F.col(column).alias(f"{column}_{side}")), side)
-        return pairs
-
-    likely = both(pairs, classes, "sketch").mapInArrow(estimate, "a long, b long")
-    return both(likely, sets, "set").mapInArrow(compare, "a long, b long")
-
-
-def _meetings(lists: DataFrame, names: DataFrame, turn: int) -> DataFrame:
-    """(a, b): each class with the member that it most often finds in the largest component of its lists."""
-    members = lists.join(names, "class")
-    parts = members.groupBy("value", "component").agg(
-        F.count("*").alias("n"), F.min(F.struct(F.xxhash64("class", F.lit(turn)), "class")).alias("pick"))
-    largest = parts.groupBy("value").agg(F.max(F.struct("n", F.col("pick.class").alias("other"), "component")).alias("most"), F.count("*").alias("parts"))
-    largest = largest.filter("parts > 1").select("value", "most.other", F.col("most.component").alias("theirs"))
-    met = members.join(largest, "value").filter("component != theirs").groupBy("class", "other").agg(F.count("*").alias("n"))
-    chosen = met.groupBy("class").agg(F.max(F.struct("n", "other")).alias("most"))
-    return chosen.select(F.least("class", "most.other").alias("a"), F.greatest("class", "most.other").alias("b")).distinct()
-
-
-def _remaining(lists: DataFrame, names: DataFrame) -> DataFrame:
-    """(a, b): all pairs of different components that share a list."""
-    members = lists.join(names, "class")
-    mixed = members.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    members = members.join(mixed.select("value"), "value")
-    other = members.select("value", F.col("class").alias("b"), F.col("component").alias("theirs"))
-    pairs = members.withColumnRenamed("class", "a").join(other, "value").filter("a < b and component != theirs")
-    return pairs.select("a", "b").distinct()
+    ``least_common`` is how many of its ``size`` values a class shares with any class it is linked
+    to. From the rarest value on, the first ``size - least_common + 1`` then hold a shared one.
+    Values held by one class only are the rarest of all; a class with too many of them has no links.
+    """
+    each = values.select("class", F.explode("values").alias("value"))
+    frequent = stored(each.groupBy("value").agg(F.count("*").alias("held")).filter("held > 1"), "shared_values")
+    own = Window.partitionBy("class")
+    shared = each.join(frequent, "value").select(
+        "class",
+        "value",
+        F.row_number().over(own.orderBy("held", "value")).alias("rank"),
+        F.count("*").over(own).alias("shared"),
+    )
+    within = F.col("rank") + F.col("size") - F.col("shared") <= F.col("size") - least_common + 1
+    lists = shared.join(values.select("class", "size"), "class").filter(within)
+    return stored(lists.select("value", "class"), "lists")
+
+
+def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many values each of the sets ``a`` has in common with each of ``b``."""
+    owner_a, owner_b = (np.repeat(np.arange(len(sets)), [len(s) for s in sets]) for sets in (a, b))
+    flat_a, flat_b = np.concatenate(a), np.concatenate(b)
+    shared = np.intersect1d(flat_a, flat_b)
+    places = []
+    for flat, owner in ((flat_a, owner_a), (flat_b, owner_b)):
+        at = np.minimum(np.searchsorted(shared, flat), max(len(shared) - 1, 0))
+        inside = shared[at] == flat if len(shared) else np.zeros(len(flat), bool)
+        order = np.argsort(at[inside], kind="stable")
+        places.append((at[inside][order], owner[inside][order]))
+    common = np.zeros((len(a), len(b)), np.float64)
+    for first in range(0, len(shared), 4096):  # one slice of the values at a time bounds the memory
+        sides = []
+        for (at, owner), rows in zip(places, (len(a), len(b))):
+            low, high = np.searchsorted(at, [first, first + 4096])
+            side = np.zeros((rows, 4096), np.float32)
+            side[owner[low:high], at[low:high] - first] = 1
+            sides.append(side)
+        common += sides[0] @ sides[1].T
+    return common
+
+
+def linked_pairs(a: list[np.ndarray], b: list[np.ndarray], likeness: Likeness) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``a`` and ``b`` of linked sets: sketches let a pair pass, full sets confirm it."""
+    k = likeness.k
+    least = np.array([0] + [likeness.least_common(n) for n in range(1, k + 1)])
+    sizes_a, sizes_b = (np.array([len(s) for s in sets]) for sets in (a, b))
+    needed = np.minimum(least[np.minimum(sizes_a, k)][:, None], least[np.minimum(sizes_b, k)][None])
+    likely = overlaps([s[:k] for s in a], [s[:k] for s in b]) >= needed
+    rows, columns = np.flatnonzero(likely.any(axis=1)), np.flatnonzero(likely.any(axis=0))
+    if not len(rows):
+        return rows, columns
+    common = overlaps([a[i] for i in rows], [b[i] for i in columns])
+    union = sizes_a[rows][:, None] + sizes_b[columns][None] - common
+    at = np.nonzero(likely[np.ix_(rows, columns)] & (100 * common >= likeness.percent * union))
+    return rows[at[0]], columns[at[1]]
+
+
+def smallest_reachable(a: np.ndarray, b: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """For each place the smallest name that the links ``a``-``b`` lead to, itself included."""
+    found = names.copy()
+    while True:
+        before = found.copy()
+        least = np.minimum(found[a], found[b])
+        np.minimum.at(found, a, least)
+        np.minimum.at(found, b, least)
+        if (found == before).all():
+            return found
+
+
+def family_links(lists: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """(a, b): links among the classes that ``lists`` connect, enough to keep all components whole."""
+    first = lists.groupBy("value").agg(F.min("class").alias("a"))
+    families = components(lists.join(first, "value").select("a", F.col("class").alias("b")))
+    members = stored(families.select(F.col("item").alias("class"), F.col("component").alias("family")).join(sets, "class"), "families")
+    blocks = F.greatest(F.ceil(F.count("*") / likeness.block_classes), F.ceil(F.sum(F.size("set")) / likeness.block_values))
+    sizes = members.groupBy("family").agg(F.count("*").alias("n"), blocks.alias("blocks")).filter("n > 1")
+    own, other = F.pmod(F.xxhash64("class"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = members.join(sizes, "family").select("family", "class", "set", own.alias("own"), other.alias("other"))
+    dealt = dealt.select("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "class", "set")
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        names, own = table["class"].to_numpy(), table["own"].to_numpy()
+        sets = [s.values.to_numpy() for s in table["set"]]
+        low, high = (np.flatnonzero(own == k.as_py()) for k in key[1:])
+        if not len(low) or not len(high):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        a, b = linked_pairs([sets[i] for i in low], [sets[i] for i in high], likeness)
+        roots = smallest_reachable(low[a], high[b], names)
+        joined = roots != names
+        return pa.table({"a": roots[joined], "b": names[joined]})
+
+    return dealt.groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def near_groups(
@@ -179,36 +209,32 @@ def near_groups(
     """(doc_id, n_shingles, component_id, kept) per row; a component is named after its smallest id.
 
     A document without words is linked with nothing. Null texts have no words. Rows may repeat
-    ids and texts; rows with equal shingle sets are always linked.
+    ids and texts; rows with equal shingle sets are always linked. A row without an id is linked
+    by an equal set only.
     """
     rows = stored(sketches(docs, likeness, id_column, text_column), "sketches")
     filled = rows.filter("n_shingles > 0")
     classes = filled.groupBy("same").agg(F.min(F.struct("doc_id", "sketch")).alias("first"), F.min("doc_id").alias("least_id"))
     classes = stored(classes.select(F.monotonically_increasing_id().alias("class"), "same", "least_id", "first.sketch"), "classes")
-    lists = shared_lists(classes, likeness)
+    least = F.element_at(F.lit([likeness.least_common(n) for n in range(1, likeness.k + 1)]), F.col("size"))
+    met = shared_lists(classes.select("class", F.size("sketch").alias("size"), F.col("sketch").alias("values")), least)
+    met = stored(classes.join(met.select("class").distinct(), "class").select("class", "same", F.col("least_id").alias("doc_id")), "met")
 
     def whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(text.as_py(), likeness.words).tobytes() for text in batch["text"]]
-            digests = [xxhash.xxh3_128_digest(s) for s in found]
-            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(found, pa.binary())], ["same", "set"])
+            found = [shingle_set(text.as_py(), likeness.words) for text in batch["text"]]
+            digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in found]
+            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(found, pa.list_(pa.int64()))], ["same", "set"])
 
-    met = stored(classes.join(lists.select("class").distinct(), "class").select("class", "same", F.col("least_id").alias("doc_id")), "met")
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
     texts = texts.filter("text is not null").join(met.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = texts.select("text").mapInArrow(whole_sets, "same binary, set binary").join(met.select("class", "same"), "same")
+    sets = texts.select("text").mapInArrow(whole_sets, "same binary, set array<long>").join(met.select("class", "same"), "same")
     sets = stored(sets.dropDuplicates(["class"]).select("class", "set"), "sets")
+    exact = F.ceil(F.col("size") * likeness.percent / 100)
+    lists = shared_lists(sets.select("class", F.size("set").alias("size"), F.col("set").alias("values")), exact)
 
-    names = met.select("class", F.col("class").alias("component"))
-    links = None
-    for turn in range(likeness.rounds + 1):
-        pairs = _meetings(lists, names, turn) if turn < likeness.rounds else _remaining(lists, names)
-        found = stored(confirmed(pairs, classes, sets, likeness), "links")
-        links = found if links is None else links.unionAll(found)
-        if found.isEmpty():
-            continue
-        joined = components(links).withColumnRenamed("item", "class")
-        names = stored(met.select("class").join(joined, "class", "left").select("class", F.coalesce("component", "class").alias("component")), "names")
+    links = stored(family_links(lists, sets, likeness), "links")
+    names = components(links).withColumnRenamed("item", "class")
     named = classes.join(names, "class", "left").select("same", "least_id", F.coalesce("component", "class").alias("component"))
     smallest = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = named.join(smallest, "component").select("same", "component_id")
