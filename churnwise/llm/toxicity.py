@@ -45,7 +45,8 @@ class ToxicModel:
 
     def scores(self, texts: Iterable[bytes], slots: WordSlots) -> np.ndarray:
         logits = [self.weights[word_slots(text, slots)].sum(dtype=np.float64) + self.bias for text in texts]
-        return 1 / (1 + np.exp(-np.clip(np.array(logits, np.float64), -500, 500)))
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(-np.array(logits, np.float64)))
 
 
 def word_slots(text: bytes, slots: WordSlots) -> np.ndarray:
