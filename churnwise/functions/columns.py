@@ -12,7 +12,7 @@ def as_col(value) -> Column:
     if isinstance(value, Column):
         return value
     if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp_ntz")
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")  # text carries no time zone of this machine
     if isinstance(value, str):
         return F.col(value)
     return F.lit(value)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.functions.columns import safe_ratio, whole_days
+from churnwise.functions.columns import as_col, safe_ratio, whole_days
 from churnwise.operators.cleaning import with_position
 from churnwise.params import DEFAULT_PARAMS, RetentionParams
 
@@ -181,7 +181,7 @@ def churn_rate_by_cutoff(
     cut = F.col("cutoff")
     lines = clean.filter(ts.isNotNull()).select(
         "customer_id", "invoice", "invoice_date", "quantity", "total_amount",
-        F.explode(F.array(*[F.lit(c).cast("timestamp_ntz") for c in cutoffs])).alias("cutoff"),
+        F.explode(F.array(*[as_col(c) for c in cutoffs])).alias("cutoff"),
     )
     obs = ts < cut
     per_invoice = lines.groupBy("cutoff", "customer_id", "invoice").agg(

@@ -20,13 +20,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions.columns import safe_ratio, whole_days
+from churnwise.functions.columns import as_col, safe_ratio, whole_days
 from churnwise.params import DEFAULT_PARAMS, RetentionParams
 from churnwise.schemas import CUSTOMER_FEATURES, PREDICTORS
 
 
 def _ts(value: dt.datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    return as_col(value)
 
 
 def check_date_column(df: DataFrame, column: str = "invoice_date") -> None:

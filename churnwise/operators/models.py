@@ -139,7 +139,7 @@ def fit_random_forest(train: DataFrame, params: dict | None = None, seed: int =
         labelCol="label",
         weightCol="weight",
         numTrees=int(p["n_estimators"]),
-        maxDepth=min(int(p["max_depth"]), 30),
+        maxDepth=int(p["max_depth"]),
         minInstancesPerNode=min_leaf,
         featureSubsetStrategy=str(per_split),
         maxBins=MAX_BINS,
@@ -164,7 +164,7 @@ def fit_boosted_trees(train: DataFrame, params: dict | None = None, seed: int =
         weightCol="weight",
         lossType="logistic",
         maxIter=int(p["n_estimators"]),
-        maxDepth=min(int(p["max_depth"]), 30),
+        maxDepth=int(p["max_depth"]),
         stepSize=float(p["learning_rate"]),
         subsamplingRate=float(p["subsample"]),
         featureSubsetStrategy=repr(float(p["colsample_bytree"])),
@@ -334,7 +334,7 @@ def random_searches(
         trials = []
         for t, d in enumerate(draws[fam]):
             vals = [done[fam][(t, f)] for f in range(k) if (t, f) in done[fam]]
-            trials.append({"trial": t, "params": d, "cv_roc_auc": float(np.nanmean(vals)) if vals else float("nan")})
+            trials.append({"trial": t, "params": d, "cv_roc_auc": float(np.mean(vals)) if vals else float("nan")})
         best = max(trials, key=lambda r: (r["cv_roc_auc"], -r["trial"]))
         for r in trials:
             r["is_best"] = r["trial"] == best["trial"]

@@ -31,8 +31,7 @@ def write_clean_transactions(clean: DataFrame, path: str) -> None:
 
 def read_clean_transactions(spark: SparkSession, parquet_path: str) -> DataFrame:
     """Reload the year/month-partitioned clean table with its declared column order and types."""
-    df = spark.read.parquet(parquet_path)
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in CLEAN_LINES.fields])
+    return spark.read.schema(CLEAN_LINES).parquet(parquet_path).select(*CLEAN_LINES.names)
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:

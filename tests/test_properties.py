@@ -42,7 +42,7 @@ def test_feature_laws(clean001):
 
 def test_outcome_rows_never_change_predictors(clean001):
     base = features.customer_features(clean001).drop("churned")
-    cutoff = F.lit(dt.datetime(2011, 6, 1)).cast("timestamp_ntz")
+    cutoff = F.lit("2011-06-01 00:00:00").cast("timestamp_ntz")
     # double every outcome line's quantity: labels may move, predictors may not
     altered = clean001.withColumn(
         "quantity", F.when(F.col("invoice_date") >= cutoff, F.col("quantity") * 2).otherwise(F.col("quantity"))
