@@ -234,8 +234,10 @@ def judge_texts(
     measured = text_statistics(docs, text_column)
     marks = labels.filter(F.col(label_column).isNotNull()).groupBy(F.col(id_column).alias("marked_id"))
     marks = marks.agg((F.min(label_column) == 0).alias("bad"))
-    numbers = measured.select(F.col(f"row.{id_column}").alias("id"), "stats.*")
-    learning = stored(numbers.join(marks, F.col("id") == F.col("marked_id")).filter(~base_failed()), "labelled_statistics")
+    # Joined before measuring, so that only labelled texts are measured for learning.
+    labelled = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(marks, F.col("id") == F.col("marked_id"))
+    learning = text_statistics(labelled.select("text", "bad")).select("row.bad", "stats.*").filter(~base_failed())
+    learning = stored(learning, "labelled_statistics")
     rules = learn_rejections(learning)
     judged = measured.select("row", "stats", "stats.*")
     verdict = F.when(base_failed(), False)
