@@ -8,8 +8,6 @@ than a threshold share of what reached it. Rules always come before the host's v
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,14 +103,15 @@ def judge_urls(
     """
     host, path = host_and_path(F.col(url_column))
     parsed = pages.select(F.col(id_column).alias("page_id"), host.alias("host"), path.alias("path"))
-    fitting = host_rules(parsed.select("host").distinct(), rules)
+    # Both tables by host are stored before pages join them, so that Spark can split the join of a host with very many pages.
+    fitting = stored(host_rules(parsed.select("host").distinct(), rules), "host_rules")
     fits = F.filter("rules", lambda r: F.startswith(F.col("path"), F.concat(F.lit("/"), F.split(r["rule"], "/", 2)[1])))
     ruled = parsed.join(fitting, "host", "left").select("page_id", "host", "path", F.get(fits, F.lit(0)).alias("first"))
     ruled = stored(ruled.select("page_id", "host", "path", "first.rule", "first.verdict"), "ruled_pages")
     seeds = ruled.filter("rule is not null").groupBy("host").agg(
         F.count_if(F.col("verdict") == "allow").alias("allowed"), F.count_if(F.col("verdict") == "block").alias("blocked"))
     links = host_links(pages.select(host.alias("host"), F.col(html_column).alias("html")))
-    scores = spread_trust(links, seeds)
+    scores = stored(spread_trust(links, seeds), "host_scores")
     share = F.col("distrust") / (F.col("trust") + F.col("distrust"))
     by_host = F.when(F.coalesce(share > threshold, F.lit(False)), "block").otherwise("allow")
     return ruled.join(scores, "host", "left").select(
