@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.scratch import stored
+
 WORD = re.compile(rb"[^\x00-\x26\x28-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 
 
@@ -134,7 +136,9 @@ def learn_toxicity(
     chosen = F.broadcast(pick(marked.filter("toxic"), True).unionAll(pick(marked, False)))  # 2 * most_rows ids at most
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"))
     texts = texts.join(chosen, F.col("doc_id") == F.col("chosen_id")).select("doc_id", "positive", "text")
-    rows = sorted(texts.mapInArrow(slots_of, "doc_id long, positive boolean, slots binary").toLocalIterator(), key=lambda r: (r["doc_id"], r["slots"]))
+    # Stored first, as a local iterator would start one job after another for the partitions of ``docs``.
+    examples = stored(texts.mapInArrow(slots_of, "doc_id long, positive boolean, slots binary"), "examples")
+    rows = sorted(examples.toLocalIterator(), key=lambda r: (r["doc_id"], r["slots"]))
     of = lambda positive: [np.frombuffer(r["slots"], np.int32) for r in rows if r["positive"] == positive]
     if not of(True):
         return ToxicModel(np.zeros(size, np.float32), -np.inf)
