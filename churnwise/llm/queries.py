@@ -91,7 +91,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of all documents, and whether fixed limits and the learned rules keep them."""
-    judged = text_rules.judge_texts(read(spark, root, "documents"), read(spark, root, "labels"))
+    judged = text_rules.judge_texts(read(spark, root, "documents"), read(spark, root, "labels"), columns=["doc_id"])
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("row.doc_id", *(f"stats.{c}" for c in counts), "base_failed", "kept")
 

@@ -9,7 +9,7 @@ The list becomes one ordered ``CASE WHEN`` expression, readable and free of Pyth
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -57,9 +57,9 @@ def _windows(hashes: Column) -> Column:
     return F.slice(three, F.lit(1), F.greatest(F.size(hashes) - 2, F.lit(0)))
 
 
-def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """(row, stats): the whole input row, and counts and shares of its text. A null text has no words."""
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+def text_statistics(docs: DataFrame, text_column: str = "text", columns: Sequence[str] = ("*",)) -> DataFrame:
+    """(row, stats): ``columns`` of the input row, and counts and shares of its text. A null text has no words."""
+    rows = docs.select(F.struct(*columns).alias("row"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     split = rows.select(
         "row",
         "text",
@@ -222,22 +222,26 @@ def base_failed() -> Column:
 
 
 def judge_texts(
-    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality"
+    docs: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    label_column: str = "quality",
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """(row, stats, base_failed, kept) for every row of ``docs``.
+    """(row, stats, base_failed, kept) for every row of ``docs``; ``row`` holds ``columns``, the id among them.
 
     The decision list is learned from the rows of ``docs`` that ``labels`` marks 1 (good) or 0
     (bad); an id labelled twice counts as bad if any of its labels is 0. ``kept`` is false for
     texts that fail the fixed limits or fit one of the learned rules. Every row is judged,
     repeated ones alike; null and empty texts fail.
     """
-    measured = text_statistics(docs, text_column)
+    # Measuring costs most by far, so it happens once, for learning and for judging.
+    measured = stored(text_statistics(docs, text_column, columns), "statistics")
     marks = labels.filter(F.col(label_column).isNotNull()).groupBy(F.col(id_column).alias("marked_id"))
     marks = marks.agg((F.min(label_column) == 0).alias("bad"))
-    # Joined before measuring, so that only labelled texts are measured for learning.
-    labelled = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(marks, F.col("id") == F.col("marked_id"))
-    learning = text_statistics(labelled.select("text", "bad")).select("row.bad", "stats.*").filter(~base_failed())
-    learning = stored(learning, "labelled_statistics")
+    labelled = measured.select(F.col(f"row.{id_column}").alias("id"), "stats.*").filter(~base_failed())
+    learning = stored(labelled.join(marks, F.col("id") == F.col("marked_id")).drop("id", "marked_id"), "labelled_statistics")
     rules = learn_rejections(learning)
     judged = measured.select("row", "stats", "stats.*")
     verdict = F.when(base_failed(), False)
