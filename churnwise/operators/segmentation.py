@@ -26,8 +26,6 @@ Z_COLUMNS = ("z_recency", "z_frequency", "z_monetary")
 MAX_PERSONAS = 7
 # Largest clustering scored exactly (every customer against every other).
 EXACT_SILHOUETTE_ROWS = 50_000
-# Largest persona list brought to the driver; the playbook is a short reference table.
-MAX_PLAYBOOK_ROWS = 1000
 
 
 def log_rfm(features: DataFrame) -> DataFrame:
@@ -292,7 +290,7 @@ def composite_rfm_score(profiles: DataFrame) -> DataFrame:
 
 
 def playbook_names(playbook: DataFrame | None, defaults) -> DataFrame:
-    """The persona playbook (rank, name, recommendation), size-checked so it can be broadcast."""
+    """The persona playbook (rank, name, recommendation), or the default names."""
     if playbook is None:
         spark_rows = [(i + 1, n, None) for i, n in enumerate(defaults)]
         from pyspark.sql import SparkSession
@@ -300,9 +298,6 @@ def playbook_names(playbook: DataFrame | None, defaults) -> DataFrame:
         return SparkSession.getActiveSession().createDataFrame(
             spark_rows, "persona_rank int, segment_name string, recommendation string"
         )
-    n = playbook.limit(MAX_PLAYBOOK_ROWS + 1).count()
-    if n > MAX_PLAYBOOK_ROWS:
-        raise ValueError("persona playbook is too large to broadcast")
     return playbook.select("persona_rank", "segment_name", "recommendation")
 
 
@@ -314,7 +309,7 @@ def name_segments(scored_profiles: DataFrame, playbook: DataFrame) -> DataFrame:
     ranked = scored_profiles.withColumn(
         "persona_rank", F.row_number().over(Window.orderBy(F.desc("composite_score"), F.asc("segment"))).cast("int")
     )
-    names = F.broadcast(playbook.select("persona_rank", "segment_name"))
+    names = playbook.select("persona_rank", "segment_name")
     return ranked.join(names, "persona_rank", "left")
 
 
@@ -325,7 +320,7 @@ def persona_names(profiles: DataFrame, playbook: DataFrame) -> DataFrame:
 
 def segment_recommendations(named: DataFrame, playbook: DataFrame) -> DataFrame:
     """The playbook action for each named segment (exact, case-sensitive name match)."""
-    recs = F.broadcast(playbook.select("segment_name", "recommendation").dropDuplicates(["segment_name"]))
+    recs = playbook.select("segment_name", "recommendation").dropDuplicates(["segment_name"])
     return named.select("segment", "segment_name").join(recs, "segment_name", "left").select(
         "segment", "segment_name", "recommendation"
     )
@@ -334,7 +329,7 @@ def segment_recommendations(named: DataFrame, playbook: DataFrame) -> DataFrame:
 def profile_table(profiles: DataFrame, playbook: DataFrame) -> DataFrame:
     """Stored profile table: profiles plus composite score, persona name and recommendation."""
     named = name_segments(composite_rfm_score(profiles), playbook)
-    recs = F.broadcast(playbook.select("segment_name", "recommendation").dropDuplicates(["segment_name"]))
+    recs = playbook.select("segment_name", "recommendation").dropDuplicates(["segment_name"])
     return named.join(recs, "segment_name", "left").select(
         "segment", "recency_mean", "recency_median", "frequency_mean", "frequency_median", "monetary_mean",
         "monetary_median", "churn_rate", "customer_count", "composite_score", "segment_name", "recommendation",

@@ -1,17 +1,18 @@
 """Stored intermediate tables in the shared folder, one copy per input version.
 
 A derived table (the clean lines, the feature table, trained models) is
-written once below the shared folder in a directory keyed by the input
-folder, the sizes and modification times of its input files and the run
-parameters, with a completion marker written last. Later jobs over the same
-inputs read the stored copy; changed inputs get a new key; a run stopped
-mid-write leaves no marker and the table is rebuilt (overwriting).
+stored below the shared folder in a directory keyed by the input folder, the
+path, size and time of each input file, the run parameters and the version of
+the rules. Every build writes a fresh folder inside it, which counts once Spark
+has marked it as complete, so parallel runs never touch each other's files and
+a stopped run leaves nothing that could be read.
 """
 
 from __future__ import annotations
 
 import hashlib
 import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ _LOCKS_GUARD = threading.Lock()
 
 INPUT_TABLES = ("invoice_lines", "admin_codes", "search_space", "persona_playbook", "profile_requests")
 
+# Raise this whenever a change of rules alters a stored table, so that older copies are no longer read.
+RULES_VERSION = 2
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -37,18 +41,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, root: str) -> str:
-    """Sizes and modification times of the input tables below ``root``."""
+    """Path, size and modification time of every file of the input tables below ``root``."""
     parts = []
     for name in INPUT_TABLES:
         p, fs = _fs(spark, f"{root}/{name}.parquet")
         if fs.exists(p):
-            parts.append(f"{name}:{fs.getContentSummary(p).getLength()}:{fs.getFileStatus(p).getModificationTime()}")
-    return ";".join(parts)
+            files = fs.listFiles(p, True)
+            while files.hasNext():
+                f = files.next()
+                parts.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return ";".join(sorted(parts))
 
 
 def stored_dir(spark: SparkSession, root: str, kind: str, params=None) -> str:
     """The folder for ``kind`` derived from the inputs below ``root`` (and ``params``)."""
-    key = hashlib.sha1(f"{root}|{input_fingerprint(spark, root)}|{params!r}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{root}|{input_fingerprint(spark, root)}|{params!r}|{RULES_VERSION}".encode()).hexdigest()[:16]
     return output_dir(spark, kind, key)
 
 
@@ -59,15 +66,22 @@ def stored(
     write: Callable[[DataFrame, str], None] | None = None,
     read: Callable[[SparkSession, str], DataFrame] | None = None,
 ) -> DataFrame:
-    """Read the table stored at ``path``, building and writing it first if it is not complete."""
-    write = write or (lambda df, p: df.write.mode("overwrite").parquet(p))
+    """Read the table stored below ``path``, building and writing it first if no complete copy exists."""
+    write = write or (lambda df, p: df.write.parquet(p))
     read = read or (lambda s, p: s.read.parquet(p))
-    marker = f"{path}/_stored"
     with path_lock(path):
-        if not path_exists(spark, marker):
-            write(build(), f"{path}/data")
-            spark.createDataFrame([(path,)], "table string").coalesce(1).write.mode("overwrite").json(marker)
-    return read(spark, f"{path}/data")
+        copy = complete_copy(spark, path)
+        if copy is None:
+            copy = f"{path}/copy-{uuid.uuid4().hex}"
+            write(build(), copy)
+    return read(spark, copy)
+
+
+def complete_copy(spark: SparkSession, path: str) -> str | None:
+    """The folder of a completely written copy below ``path``; all copies hold the same rows."""
+    p, fs = _fs(spark, f"{path}/copy-*/_SUCCESS")
+    done = sorted(str(f.getPath().getParent()) for f in fs.globStatus(p) or ())
+    return done[0] if done else None
 
 
 def path_lock(path: str) -> threading.Lock:

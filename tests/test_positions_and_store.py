@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from churnwise.operators.cleaning import with_position
@@ -30,6 +32,28 @@ def test_stored_table_is_built_once(spark, tmp_path):
     assert len(calls) == 1
 
 
+def test_unfinished_copies_are_not_read(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/copy-0")
+    assert store.complete_copy(spark, path) is None
+    assert store.stored(spark, path, lambda: spark.range(10)).count() == 10
+    # A second process that built the same table meanwhile leaves its own whole copy.
+    spark.range(10).write.parquet(f"{path}/copy-1")
+    assert store.stored(spark, path, lambda: spark.range(0)).count() == 10
+
+
+def test_new_rules_and_replaced_part_files_get_a_new_folder(spark, tmp_path, monkeypatch):
+    root = tmp_path / "tables"
+    table = root / "invoice_lines.parquet"
+    spark.range(3).coalesce(1).write.parquet(str(table))
+    first = store.stored_dir(spark, str(root), "t")
+    part = next(table.glob("part-*"))
+    os.utime(part, (1, 1))  # same folder time and size, another file time
+    second = store.stored_dir(spark, str(root), "t")
+    monkeypatch.setattr(store, "RULES_VERSION", store.RULES_VERSION + 1)
+    assert len({first, second, store.stored_dir(spark, str(root), "t")}) == 3
+
+
 def test_fingerprint_changes_with_inputs(spark, tmp_path):
     root = tmp_path / "tables"
     root.mkdir()
