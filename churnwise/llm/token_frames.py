@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnwise.llm.scratch import stored
 from churnwise.llm.token_ids import word_ids
 
 SKIPPABLE = 0x184D2A5E
@@ -145,11 +146,13 @@ def read_token_files(spark: SparkSession, path: str, wanted: Sequence[int] | Non
 def token_positions(tokens: DataFrame) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32): each document's place in the stream of all ids.
 
-    ``start`` counts the ids of all documents before it, from one total per file.
+    ``start`` counts the ids of all documents before it, from one total per file. The lengths
+    are stored, as both the totals and the result need them and the files should be read once.
     """
     documents = tokens.select(
         "place", "doc_id", "before", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+    documents = stored(documents, "token_lengths")
     earlier = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     files = documents.groupBy("place").agg(F.sum("n_tokens").alias("total"))
     files = files.select("place", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("first"))
