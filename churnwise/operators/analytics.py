@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import as_col, safe_ratio, whole_days
@@ -48,6 +48,36 @@ def monthly_revenue_returns(clean: DataFrame) -> DataFrame:
     return monthly.withColumn("net_revenue", F.col("gross_sales") + F.col("returns_value"))
 
 
+def cohort_retention_matrix(clean: DataFrame, years: tuple[int, int] = (2009, 2011)) -> DataFrame:
+    """Per month of first purchase and month since: customers who bought again, and what they spent.
+
+    Counts every customer with a purchase in ``years``. A cohort has a row for each month up to
+    the last one with purchases, with zeros where nobody bought.
+    """
+    bought = clean.filter((F.col("quantity") > 0) & F.year("invoice_date").between(*years))
+    monthly = bought.groupBy("customer_id", F.trunc("invoice_date", "month").alias("month")).agg(F.sum("total_amount").alias("spend"))
+    active = (
+        monthly.withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("first_month", "month")
+        .agg(F.count(F.lit(1)).alias("customers"), _sum0("spend").alias("spend"))
+    )
+    # From here on one row per month at most, each with a map of its later months.
+    entries = F.collect_list(F.struct("month", F.struct("customers", "spend")))
+    cohorts = active.groupBy("first_month").agg(F.map_from_entries(entries).alias("months"), F.max("month").alias("last"))
+    cohorts = cohorts.withColumn("last", F.max("last").over(Window.partitionBy()))
+    months = F.sequence("first_month", "last", F.expr("interval 1 month"))
+    size = F.col("months")[F.col("first_month")]["customers"]
+    then = F.col("months")[F.col("month")]
+    return cohorts.select("first_month", "months", size.alias("cohort_customers"), F.posexplode(months).alias("months_since", "month")).select(
+        "first_month",
+        "months_since",
+        "cohort_customers",
+        F.coalesce(then["customers"], F.lit(0)).alias("active_customers"),
+        (F.coalesce(then["customers"], F.lit(0)) / F.col("cohort_customers")).alias("retention_rate"),
+        F.coalesce(then["spend"], F.lit(0.0)).alias("gross_revenue"),
+    )
+
+
 def product_return_rates(clean: DataFrame) -> DataFrame:
     """Per stock code: units sold and returned, return rate, distinct customers and revenue."""
     q = F.col("quantity")

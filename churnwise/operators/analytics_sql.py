@@ -14,6 +14,27 @@ SELECT year, month, CAST(count(*) AS BIGINT) AS lines,
 FROM clean WHERE invoice_date IS NOT NULL
 GROUP BY year, month"""
 
+COHORT_RETENTION_MATRIX_SQL = "WITH " + CLEAN_LINES_CTE + """,
+bought AS (
+  SELECT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month, total_amount
+  FROM clean WHERE quantity > 0 AND year(invoice_date) BETWEEN 2009 AND 2011
+),
+joined AS (SELECT customer_id, min(month) AS first_month FROM bought GROUP BY customer_id),
+cohorts AS (SELECT first_month, count(*) AS cohort_customers FROM joined GROUP BY first_month),
+months AS (
+  SELECT first_month, cohort_customers, unnest(range(0, date_diff('month', first_month, (SELECT max(month) FROM bought)) + 1)) AS months_since
+  FROM cohorts
+),
+active AS (
+  SELECT first_month, date_diff('month', first_month, month) AS months_since,
+         count(DISTINCT customer_id) AS customers, sum(total_amount) AS spend
+  FROM bought JOIN joined USING (customer_id) GROUP BY ALL
+)
+SELECT first_month, CAST(months_since AS INTEGER) AS months_since, CAST(cohort_customers AS BIGINT) AS cohort_customers,
+       CAST(coalesce(customers, 0) AS BIGINT) AS active_customers,
+       CAST(coalesce(customers, 0) AS DOUBLE) / cohort_customers AS retention_rate, coalesce(spend, 0.0) AS gross_revenue
+FROM months LEFT JOIN active USING (first_month, months_since)"""
+
 PRODUCT_RETURN_RATES_SQL = "WITH " + CLEAN_LINES_CTE + """,
 p AS (
   SELECT stock_code,

@@ -43,7 +43,6 @@ class RetentionParams:
     ks: tuple[int, ...] = (4, 5, 6, 7)
     n_init: int = 10
     kmeans_max_iter: int = 300
-    silhouette_max_rows: int = 5000
     risk_moderate: float = 0.4
     risk_high: float = 0.6
     champion_model: str = "random_forest"

@@ -278,6 +278,11 @@ def monthly_revenue_returns(spark: SparkSession, root: str) -> DataFrame:
     return analytics.monthly_revenue_returns(tables(spark, root).clean())
 
 
+def cohort_retention_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each month's new customers still buy in the months after, and what they spend."""
+    return analytics.cohort_retention_matrix(tables(spark, root).clean())
+
+
 def product_return_rates(spark: SparkSession, root: str) -> DataFrame:
     """Units sold and returned per product."""
     return analytics.product_return_rates(tables(spark, root).clean())

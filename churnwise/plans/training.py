@@ -343,7 +343,7 @@ def _build_personas(spark: SparkSession, root: str, params: RetentionParams, sto
     """Run the clustering, profiling and naming, and store the persona tables."""
     feats, points, _ = _points(spark, root, params)
     k_table, assignments, k = segmentation.select_k(
-        points, params.ks, params.n_init, params.seed, params.kmeans_max_iter, params.silhouette_max_rows
+        points, params.ks, params.n_init, params.seed, params.kmeans_max_iter
     )
     k_table.coalesce(1).write.mode("overwrite").json(f"{store_dir}/k_report")
     for row in k_table.orderBy("k").collect():

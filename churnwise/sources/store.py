@@ -25,7 +25,7 @@ _LOCKS_GUARD = threading.Lock()
 INPUT_TABLES = ("invoice_lines", "admin_codes", "search_space", "persona_playbook", "profile_requests")
 
 # Raise this whenever a change of rules alters a stored table, so that older copies are no longer read.
-RULES_VERSION = 2
+RULES_VERSION = 3
 
 
 def _fs(spark: SparkSession, path: str):

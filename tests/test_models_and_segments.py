@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +77,25 @@ def test_euclidean_silhouette_small_case(spark):
     ).withColumn("z_frequency", F.lit(0.0)).withColumn("z_monetary", F.lit(0.0))
     row = segmentation.segment_silhouette(points).first()
     assert row["overall_silhouette"] == pytest.approx(0.653734, abs=1e-6)
+    alone = segmentation.segment_silhouette(points.filter("segment = 0")).first()
+    assert (alone["customers"], alone["mean_silhouette"], alone["overall_silhouette"]) == (2, None, None)
+    assert segmentation.segment_silhouette(points.limit(0)).count() == 0
+
+
+def test_silhouette_of_crowded_cells_stays_close_to_all_pairs(spark):
+    rng = np.random.default_rng(7)
+    at = np.concatenate([rng.normal(0, 0.2, (1500, 3)), rng.normal(0.5, 0.2, (1000, 3))])
+    segment = np.repeat([0, 1], [1500, 1000])
+    rows = [(i, int(s), *map(float, x)) for i, (s, x) in enumerate(zip(segment, at))]
+    points = spark.createDataFrame(rows, "customer_id long, segment int, z_recency double, z_frequency double, z_monetary double")
+    distances = np.sqrt(((at[:, None] - at[None]) ** 2).sum(axis=2))
+    to = np.stack([distances[:, segment == s].sum(axis=1) for s in (0, 1)], axis=1)
+    sizes, each = np.bincount(segment), np.arange(len(at))
+    within = to[each, segment] / (sizes[segment] - 1)
+    other = to[each, 1 - segment] / sizes[1 - segment]
+    exact = ((other - within) / np.maximum(other, within)).mean()
+    assert segmentation.silhouette_cells(points).count() < len(at)
+    assert segmentation.segment_silhouette(points).first()["overall_silhouette"] == pytest.approx(exact, abs=1e-5)
 
 
 def test_population_z_scores(spark):

@@ -38,6 +38,7 @@ CASES = {
     "feature_checks": (quality_sql.FEATURE_CHECKS_SQL, ("check_name",)),
     "feature_report": (quality_sql.FEATURE_REPORT_SQL, None),
     "skew_profile": (quality_sql.SKEW_PROFILE_SQL, ("feature", "stage")),
+    "cohort_retention_matrix": (analytics_sql.COHORT_RETENTION_MATRIX_SQL, ("first_month", "months_since")),
     "monthly_revenue_returns": (analytics_sql.MONTHLY_REVENUE_RETURNS_SQL, ("year", "month")),
     "product_return_rates": (analytics_sql.PRODUCT_RETURN_RATES_SQL, ("stock_code",)),
     "invoice_summary": (analytics_sql.INVOICE_SUMMARY_SQL, ("invoice",)),
