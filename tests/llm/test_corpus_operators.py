@@ -179,7 +179,20 @@ def test_toxic_words_are_learned_from_positive_and_unlabelled_texts(spark):
 def test_language_model_counts_are_exact_and_context_helps(spark, docs):
     texts = [(i, "the cat sat on the mat and " * 20 if i % 2 else "der hund lag auf dem boden und " * 20) for i in range(60)]
     table = spark.createDataFrame(texts, "doc_id long, text string")
-    scored = maxent_lm.score_texts(table, table.filter("doc_id < 50"), maxent_lm.Shape(own_classes=8, ending_classes=4, frequent=5, features=256)).collect()
+    scored = maxent_lm.score_texts(table, table.filter("doc_id < 50"), maxent_lm.Shape(own_classes=8, ending_classes=4, frequent=5)).collect()
     assert len(scored) == 60 and all(r["n_known"] == r["n_tokens"] for r in scored)
     assert all(r["score"] > r["base_score"] for r in scored)
     assert maxent_lm.score_texts(docs, docs.limit(0)).count() == docs.count()
+
+
+def test_language_model_learns_about_every_context_word(spark):
+    """Each of 20,000 rare words decides whether yes or no follows; a model of fixed size would mix them up."""
+    rng, n = np.random.default_rng(5), 20_000
+    pairs = [f"w{i}x {'yes' if zlib.crc32(b'%d' % i) % 2 else 'no'}" for i in range(n)]
+    texts = [(i, " ".join(pairs[j] for j in rng.permutation(n))) for i in range(17)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    shape = maxent_lm.Shape(own_classes=4, ending_classes=2, frequent=4, others=30_000)
+    (row,) = maxent_lm.score_texts(table, table.filter("doc_id < 16"), shape).filter("doc_id = 16").collect()
+    assert row["n_known"] == row["n_tokens"] == 2 * n + 1
+    # Without its context, a yes or no costs log10(2); the rare words cost log10(n) in any case.
+    assert -row["score"] - n * np.log10(n) < 0.7 * n * np.log10(2)
