@@ -110,8 +110,9 @@ def mix_sources(
     running = F.sum("tokens").over(Window.partitionBy("leaf").orderBy("key")) + F.col("before")
     inside = keyed.join(ends, ["leaf", "bucket"]).withColumn("running", running)
     last = inside.groupBy("leaf", "bucket").agg(F.max(F.when(F.col("running") <= F.col("rest"), F.col("key"))).alias("last"))
-    # Without a key that fits, the prefix ends before the bucket.
-    last = stored(last.select("leaf", F.coalesce("last", F.shiftleft(F.col("bucket") - BUCKETS // 2, 52) - 1).alias("last")), "prefixes")
+    # Without a key that fits, the prefix ends before the bucket; before the first one there is no key.
+    before = F.when(F.col("bucket") > 0, F.shiftleft(F.col("bucket") - BUCKETS // 2, 52) - 1)
+    last = stored(last.select("leaf", F.coalesce("last", before).alias("last")), "prefixes")
     taken = on_leaf(rows).join(last, "leaf", "left")
     copies = F.col("full") + F.when(key <= F.col("last"), 1).otherwise(0)
     return taken.filter(copies > 0).select("row", F.explode(F.sequence(F.lit(1).cast("long"), copies)).alias("epoch"), "tokens")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import block_naming, bottom_k, host_trust, maxent_lm, mixture, text_rules, token_frames, toxicity, vector_packing, warc_store
+from churnwise.llm import block_naming, bottom_k, fragment_join, host_trust, maxent_lm, merkle, mixture, text_rules, token_frames, toxicity, vector_packing, warc_store
 from churnwise.llm.scratch import new_folder
 
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
@@ -102,3 +102,20 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(fold() == 1, F.lit(False))
     scored = maxent_lm.score_texts(docs, docs.filter(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Seal all documents in a tree of digests, then see which of a third with changed text its proofs expose."""
+    docs = read(spark, root, "documents")
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    changed = F.when(fold(3) == 0, F.translate("text", upper, lower)).otherwise(F.col("text"))
+    leaf, altered = (merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text) for text in (F.col("text"), changed))
+    sealed = merkle.dataset_manifest(docs.select("doc_id", "lang", leaf.alias("leaf"), altered.alias("altered")), "lang", "doc_id", "leaf")
+    proofs = sealed.select("row.doc_id", "leaf", "subroot", "root", merkle.path_digest(F.col("path")).alias("proof_sha256"),
+                           merkle.folded(F.col("row.altered"), F.col("path")).alias("folded_root"))
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def shingle_join(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles, with no link missed."""
+    return fragment_join.joined_groups(read(spark, root, "documents"), words=4, percent=85)
