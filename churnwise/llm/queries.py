@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm import block_naming, bottom_k, fragment_join, host_trust, maxent_lm, merkle, mixture, text_rules, token_frames, toxicity, vector_packing, warc_store
+from churnwise.llm import block_naming, bottom_k, fragment_join, host_trust, maxent_lm, merkle, mixture, ranked_search, text_rules, token_frames, toxicity, vector_packing, warc_store
 from churnwise.llm.scratch import new_folder
 
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
@@ -119,3 +119,8 @@ def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
 def shingle_join(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles, with no link missed."""
     return fragment_join.joined_groups(read(spark, root, "documents"), words=4, percent=85)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return ranked_search.rank_documents(read(spark, root, "documents"), read(spark, root, "benchmark"))
