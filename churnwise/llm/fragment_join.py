@@ -146,14 +146,13 @@ def joined_groups(
     repeat ids and texts; a row without an id is linked by an equal set only.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
-    rows = stored(set_parts(texts, words, percent), "set_parts")
+    rows = stored(set_parts(texts, words, percent).withColumn("at", F.monotonically_increasing_id()), "set_parts")
     filled = rows.filter("size > 0")
-    classes = filled.groupBy("same").agg(F.min("doc_id").alias("least_id"), F.min_by("parts", F.coalesce("doc_id", F.lit(2**63 - 1))).alias("parts"))
-    classes = stored(classes.select(F.monotonically_increasing_id().alias("class"), "*"), "classes")
+    classes = stored(filled.groupBy("same").agg(F.min("at").alias("class"), F.min("doc_id").alias("least_id")), "classes")
     near = Window.partitionBy("part").orderBy("class")
-    parts = classes.select("class", F.explode("parts").alias("part"))
+    parts = filled.groupBy("same").agg(F.min("at").alias("class"), F.min_by("parts", "at").alias("parts")).select("class", F.explode("parts").alias("part"))
     met = parts.select("class", (F.lag("class").over(near).isNotNull() | F.lead("class").over(near).isNotNull()).alias("shared"))
-    met = stored(met.filter("shared").select("class").distinct().join(classes.drop("parts"), "class"), "met")
+    met = stored(met.filter("shared").select("class").distinct().join(classes, "class"), "met")
     found = whole_sets(texts.join(met.select(F.col("least_id").alias("doc_id")).distinct(), "doc_id", "left_semi"), words)
     sets = stored(found.join(met.select("class", "same"), "same").dropDuplicates(["class"]).select("class", "set"), "sets")
 
