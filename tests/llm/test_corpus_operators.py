@@ -94,6 +94,7 @@ def test_word_ids_equal_the_tokenizer_on_whole_texts(name):
     whole = Tokenizer.from_file(file)
     whole.encode_special_tokens = True
     texts = ["", " ", "a  b", " a\n b \n\nc", "It's the end, isn't it? 12,5 %", "é́ \xa0x y", "tab\t x  \n", "日本 語 😀 ok.", prose(5, 50)]
+    texts += ["one.\nTwo three\nfour, five\nsix", "a\nb\nc \nd e\n", "\nßa éa.\nÀb! c;\n1", "x.\n\nY z ", " a b"]
     for text in texts:
         ids = whole.encode(text, add_special_tokens=False).ids
         assert WordIds(file).of_text(text) == struct.pack(f"<{len(ids)}I", *ids), text
