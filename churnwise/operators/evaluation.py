@@ -117,6 +117,38 @@ def metrics_long(board: DataFrame, metrics=("roc_auc", "f1_score", "precision",
     return board.unpivot("model", list(metrics), "metric", "score")
 
 
+def roc_curve(scored: DataFrame) -> DataFrame:
+    """Every point of each model's ROC curve: what a threshold at each distinct probability would flag.
+
+    Counts run from the highest probability down, inside sorted partitions and with the totals of
+    the partitions before. A rate is null without customers of its class.
+    """
+    shared_dir(scored.sparkSession)
+    churned, retained = F.count_if(F.col("churned") == 1), F.count_if(F.col("churned") == 0)
+    per_score = scored.groupBy("model", "probability").agg(churned.alias("pos"), retained.alias("neg"))
+    tagged = per_score.orderBy("model", F.col("probability").desc()).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.partitionBy("model").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = tagged.groupBy("model", "_part").agg(F.sum("pos").alias("_pos"), F.sum("neg").alias("_neg"))
+    all_parts = Window.partitionBy("model")
+    carried = parts.select(
+        "model", "_part",
+        *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("_pos", "_neg")),
+        *(F.sum(c).over(all_parts).alias(f"{c}_all") for c in ("_pos", "_neg")),
+    )
+    down = Window.partitionBy("model", "_part").orderBy(F.col("probability").desc())
+    counts = tagged.join(carried, ["model", "_part"]).select(
+        "model", F.col("probability").alias("threshold"),
+        (F.sum("pos").over(down) + F.col("_pos_before")).alias("true_positives"),
+        (F.sum("neg").over(down) + F.col("_neg_before")).alias("false_positives"),
+        "_pos_all", "_neg_all",
+    )
+    return counts.select(
+        "model", "threshold", "true_positives", "false_positives",
+        F.try_divide("true_positives", "_pos_all").alias("true_positive_rate"),
+        F.try_divide("false_positives", "_neg_all").alias("false_positive_rate"),
+    )
+
+
 def generalization_gap(record: DataFrame) -> DataFrame:
     """Hold-out ROC-AUC minus cross-validated ROC-AUC per model."""
     return record.select("model", "roc_auc", "cv_roc_auc", (F.col("roc_auc") - F.col("cv_roc_auc")).alias("gap"))

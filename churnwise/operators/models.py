@@ -1,38 +1,30 @@
-"""Churn classifiers on MLlib: logistic regression, random forest, boosted trees.
+"""Churn classifiers: fitted side by side on a bounded table of customers, applied to all of them.
 
-Each fit is a distributed MLlib job over the predictor table. Everything a
-fold must learn from its own training rows is computed inside ``fit_*``:
-the z-score statistics (logistic), the class weights and the penalty scale,
-so cross-validation never leaks held-out rows into preprocessing.
-
-A fitted model is a ``PipelineModel`` that starts from the raw predictor
-columns (casting ``has_returns`` and, for the logistic model, applying the
-stored z-scores as a ``SQLTransformer``), so a model loaded from storage
-scores the feature table directly.
+The training rows (at most ``MAX_TRAINING_ROWS``, those with the lowest seeded hash) go to every
+task, and each task does one fit with a learner of ``learners``. A random search is thus one Spark
+job over all draws and folds. What a fit derives from its rows (z-scores, split points, class
+weights) comes from its own fold's training rows only. A fitted model starts from the raw
+predictor columns; scoring reads the customers once for all models, without a shuffle.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.operators import evaluation
+from churnwise.operators import evaluation, learners
+from churnwise.operators.sampling import seeded_hash
 from churnwise.schemas import PREDICTORS
 
-log = logging.getLogger("churnwise")
-
 LABEL = "churned"
-# Feature bins for the tree learners; MLlib's default of 32 is coarse for spend values.
-MAX_BINS = 128
+MAX_TRAINING_ROWS = 50_000
 
 # Best parameters published for the three families, used by the single-fit jobs.
 PUBLISHED_PARAMS = {
@@ -57,168 +49,118 @@ PUBLISHED_PARAMS = {
 }
 
 
-def _prepare_stage() -> SQLTransformer:
-    """Predictors as doubles (``has_returns`` as 0/1), label as double, weight kept if present."""
-    cols = ", ".join(f"CAST({c} AS DOUBLE) AS __p_{c}" for c in PREDICTORS)
-    return SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__")
+@dataclass(frozen=True)
+class ChurnModel:
+    """A fitted classifier of one family."""
 
+    family: str
+    arrays: learners.Model
 
-def _assembler(prefix: str = "__p_") -> VectorAssembler:
-    return VectorAssembler(inputCols=[prefix + c for c in PREDICTORS], outputCol="features", handleInvalid="keep")
+    def save(self, spark: SparkSession, path: str) -> None:
+        arrays = {name: values.astype(float).tolist() for name, values in self.arrays.items()}
+        row = spark.createDataFrame([(self.family, arrays)], "family string, arrays map<string,array<double>>")
+        row.coalesce(1).write.mode("overwrite").parquet(path)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ChurnModel:
+        row = spark.read.parquet(path).first()
+        return cls(row["family"], {name: np.array(values) for name, values in row["arrays"].items()})
 
-def _with_label(train: DataFrame) -> DataFrame:
-    return train.withColumn("label", F.col(LABEL).cast("double"))
 
+@dataclass(frozen=True)
+class TrainingRows:
+    """Predictors, labels and folds of the customers that models are fitted on."""
 
-def _class_counts(train: DataFrame) -> tuple[int, int]:
-    rows = {r[0]: r[1] for r in train.groupBy(LABEL).count().collect()}
-    return rows.get(0, 0), rows.get(1, 0)
+    ids: np.ndarray
+    x: np.ndarray
+    y: np.ndarray
+    fold: np.ndarray  # -1 where the table has no folds
 
 
-def balanced_weight(n0: int, n1: int):
-    n = n0 + n1
-    w0 = n / (2.0 * n0) if n0 else 0.0
-    w1 = n / (2.0 * n1) if n1 else 0.0
-    return F.when(F.col(LABEL) == 1, F.lit(w1)).otherwise(F.lit(w0))
+def predictors() -> list[Column]:
+    return [F.col(c).cast("double").alias(c) for c in PREDICTORS]
 
 
-def scale_pos_weight(n0: int, n1: int):
-    return F.when(F.col(LABEL) == 1, F.lit(n0 / n1 if n1 else 1.0)).otherwise(F.lit(1.0))
+def training_rows(train: DataFrame, seed: int = 42, most: int = MAX_TRAINING_ROWS) -> TrainingRows:
+    """The rows of ``train``, or the ``most`` with the lowest seeded hash of the id, in that order."""
+    fold = F.col("fold") if "fold" in train.columns else F.lit(-1)
+    columns = train.select("customer_id", F.col(LABEL).cast("int").alias("y"), fold.cast("int").alias("fold"), *predictors())
+    rows = columns.orderBy(seeded_hash(seed), "customer_id").limit(most).toPandas()
+    return TrainingRows(rows["customer_id"].to_numpy(), rows[list(PREDICTORS)].to_numpy(float), rows["y"].to_numpy(int), rows["fold"].to_numpy(int))
 
 
-def _zscore_stage(train: DataFrame) -> SQLTransformer:
-    """Population z-scores of the predictors fitted on ``train``; a constant predictor scales to 0."""
-    x = [F.col(c).cast("double") for c in PREDICTORS]
-    stats = train.agg(
-        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(x)], *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(x)]
-    ).first()
-    parts = []
-    for i, c in enumerate(PREDICTORS):
-        m, s = stats[f"m{i}"], stats[f"s{i}"]
-        if m is None or s is None or s == 0 or math.isnan(s):
-            parts.append(f"CAST(0.0 AS DOUBLE) AS __z_{c}")
-        else:
-            parts.append(f"(CAST({c} AS DOUBLE) - ({m!r})) / ({s!r}) AS __z_{c}")
-    return SQLTransformer(statement="SELECT *, " + ", ".join(parts) + " FROM __THIS__")
+def fit_models(spark: SparkSession, rows: TrainingRows, wanted: dict[str, dict], seed: int = 42) -> dict[str, ChurnModel]:
+    """One model per family in ``wanted`` (family to parameters), each fitted in a task of its own."""
+    jobs = list(wanted.items())
+    held = spark.sparkContext.broadcast(rows)
 
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                family, params = jobs[number]
+                model = learners.LEARNERS[family](held.value.x, held.value.y, params, seed)
+                arrays = pa.array([[(name, values.astype(float)) for name, values in model.items()]], pa.map_(pa.string(), pa.list_(pa.float64())))
+                yield pa.RecordBatch.from_arrays([pa.array([family]), arrays], ["family", "arrays"])
 
-def fit_logistic(train: DataFrame, C: float = 0.0746, l1_ratio: float = 0.951, max_iter: int = 1000) -> PipelineModel:
-    """Class-balanced elastic-net logistic regression on z-scored predictors.
+    found = spark.range(0, len(jobs), 1, max(1, len(jobs))).mapInArrow(fit, "family string, arrays map<string,array<double>>").collect()
+    fitted = {r["family"]: ChurnModel(r["family"], {name: np.array(values) for name, values in r["arrays"].items()}) for r in found}
+    return {family: fitted[family] for family in wanted}
 
-    The objective ``C * sum_i w_i * logloss_i + l1_ratio * |b|_1 + (1 - l1_ratio) / 2 * |b|^2``
-    is MLlib's averaged loss with ``regParam = 1 / (C * sum_i w_i)``.
-    """
-    n0, n1 = _class_counts(train)
-    weighted = _with_label(train).withColumn("weight", balanced_weight(n0, n1))
-    total_weight = float(n0 + n1)  # balanced weights sum to n
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        weightCol="weight",
-        regParam=1.0 / (C * total_weight),
-        elasticNetParam=float(l1_ratio),
-        standardization=False,
-        maxIter=max_iter,
-        tol=1e-10,
-    )
-    pipeline = Pipeline(stages=[_zscore_stage(train), _assembler("__z_"), lr])
-    return pipeline.fit(weighted)
-
-
-def fit_random_forest(train: DataFrame, params: dict | None = None, seed: int = 42) -> PipelineModel:
+
+def fit_one(family: str, train: DataFrame, params: dict | None, seed: int) -> ChurnModel:
+    params = PUBLISHED_PARAMS[family] | (params or {})
+    return fit_models(train.sparkSession, training_rows(train), {family: params}, seed)[family]
+
+
+def fit_logistic(train: DataFrame, C: float = 0.0746, l1_ratio: float = 0.951) -> ChurnModel:
+    """Class-balanced elastic-net logistic regression on z-scored predictors."""
+    return fit_one("logistic_regression", train, {"C": C, "l1_ratio": l1_ratio}, 0)
+
+
+def fit_random_forest(train: DataFrame, params: dict | None = None, seed: int = 42) -> ChurnModel:
     """Class-balanced random forest on unscaled predictors."""
-    p = dict(PUBLISHED_PARAMS["random_forest"], **(params or {}))
-    n_features = len(PREDICTORS)
-    per_split = max(1, int(math.sqrt(n_features)) if p["max_features"] == "sqrt" else int(math.log2(n_features)))
-    min_leaf = max(int(p["min_samples_leaf"]), math.ceil(int(p["min_samples_split"]) / 2))
-    n0, n1 = _class_counts(train)
-    weighted = _with_label(train).withColumn("weight", balanced_weight(n0, n1))
-    rf = RandomForestClassifier(
-        featuresCol="features",
-        labelCol="label",
-        weightCol="weight",
-        numTrees=int(p["n_estimators"]),
-        maxDepth=int(p["max_depth"]),
-        minInstancesPerNode=min_leaf,
-        featureSubsetStrategy=str(per_split),
-        maxBins=MAX_BINS,
-        seed=seed,
-    )
-    return Pipeline(stages=[_prepare_stage(), _assembler(), rf]).fit(weighted)
-
-
-def fit_boosted_trees(train: DataFrame, params: dict | None = None, seed: int = 42) -> PipelineModel:
-    """Log-loss gradient boosting with positives weighted by n_0 / n_1 of the training rows.
-
-    MLlib has no leaf penalties (L1/L2); the minimum split gain is applied on
-    MLlib's per-row scale (gain divided by the training weight).
-    """
-    p = dict(PUBLISHED_PARAMS["boosted_trees"], **(params or {}))
-    n0, n1 = _class_counts(train)
-    weighted = _with_label(train).withColumn("weight", scale_pos_weight(n0, n1))
-    total_weight = n0 + (n0 if n1 else 0)
-    gbt = GBTClassifier(
-        featuresCol="features",
-        labelCol="label",
-        weightCol="weight",
-        lossType="logistic",
-        maxIter=int(p["n_estimators"]),
-        maxDepth=int(p["max_depth"]),
-        stepSize=float(p["learning_rate"]),
-        subsamplingRate=float(p["subsample"]),
-        featureSubsetStrategy=repr(float(p["colsample_bytree"])),
-        minInfoGain=float(p["gamma"]) / max(total_weight, 1),
-        maxBins=MAX_BINS,
-        seed=seed,
-    )
-    return Pipeline(stages=[_prepare_stage(), _assembler(), gbt]).fit(weighted)
-
-
-FITTERS = {
-    "logistic_regression": lambda train, params, seed: fit_logistic(train, float(params["C"]), float(params["l1_ratio"])),
-    "random_forest": fit_random_forest,
-    "boosted_trees": fit_boosted_trees,
-}
+    return fit_one("random_forest", train, params, seed)
+
 
+def fit_boosted_trees(train: DataFrame, params: dict | None = None, seed: int = 42) -> ChurnModel:
+    """Log-loss gradient boosting with positives weighted by n_0 / n_1 of the training rows."""
+    return fit_one("boosted_trees", train, params, seed)
 
-def churn_probability(model: PipelineModel, features: DataFrame) -> DataFrame:
+
+def with_probabilities(features: DataFrame, models: dict[str, ChurnModel]) -> DataFrame:
+    """``features`` with one column per model, named after its key: the probability of churn."""
+
+    @F.pandas_udf(", ".join(f"{name} double" for name in models))
+    def score(x: pd.DataFrame) -> pd.DataFrame:
+        values = x.to_numpy(float)
+        return pd.DataFrame({name: learners.probabilities(m.family, m.arrays, values) for name, m in models.items()})
+
+    scored = features.select("*", score(F.struct(*predictors())).alias("_scores"))
+    return scored.select(*features.columns, "_scores.*")
+
+
+def churn_probability(model: ChurnModel, features: DataFrame) -> DataFrame:
     """``features`` with the model's probability of ``churned = 1``."""
-    scored = model.transform(features)
-    return scored.select(*features.columns, vector_to_array(F.col("probability")).getItem(1).alias("probability"))
+    return with_probabilities(features, {"probability": model})
 
 
-def score_customers(models: dict[str, PipelineModel], features: DataFrame) -> DataFrame:
+def score_customers(models: dict[str, ChurnModel], features: DataFrame) -> DataFrame:
     """Long-form scores (customer_id, churned, model, probability) from each model."""
-    parts = []
-    for name, model in models.items():
-        s = churn_probability(model, features.select("customer_id", LABEL, *PREDICTORS))
-        parts.append(s.select("customer_id", LABEL, F.lit(name).alias("model"), "probability"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    scored = with_probabilities(features.select("customer_id", LABEL, *PREDICTORS), models)
+    each = F.inline(F.array(*(F.struct(F.lit(name).alias("model"), F.col(name).alias("probability")) for name in models)))
+    return scored.select("customer_id", LABEL, each)
 
 
-def feature_importance(model: PipelineModel) -> DataFrame:
+def feature_importance(spark: SparkSession, model: ChurnModel) -> DataFrame:
     """Impurity importance per predictor, ranked ascending (1 = least; ties by name)."""
-    forest = model.stages[-1]
-    imp = forest.featureImportances.toArray()
-    spark = SparkSession.getActiveSession()
-    rows = sorted(zip(PREDICTORS, (float(v) for v in imp)), key=lambda r: (r[1], r[0]))
-    return spark.createDataFrame(
-        [(name, value, i + 1) for i, (name, value) in enumerate(rows)], "feature string, importance double, rank int"
-    )
+    rows = sorted(zip(PREDICTORS, model.arrays["importance"].tolist()), key=lambda r: (r[1], r[0]))
+    return spark.createDataFrame([(*row, i) for i, row in enumerate(rows, 1)], "feature string, importance double, rank int")
 
 
-def logistic_coefficients(model: PipelineModel) -> DataFrame:
+def logistic_coefficients(spark: SparkSession, model: ChurnModel) -> DataFrame:
     """Intercept and one coefficient per predictor (on the z-score scale)."""
-    lr = model.stages[-1]
-    spark = SparkSession.getActiveSession()
-    rows = [("intercept", float(lr.intercept))] + [
-        (c, float(v)) for c, v in zip(PREDICTORS, lr.coefficients.toArray())
-    ]
-    return spark.createDataFrame(rows, "term string, coefficient double")
+    rows = zip(("intercept", *PREDICTORS), model.arrays["coefficients"].tolist())
+    return spark.createDataFrame(list(rows), "term string, coefficient double")
 
 
 # -- random search -------------------------------------------------------------
@@ -249,110 +191,44 @@ def draw_parameters(space: list[dict], n_iter: int, seed: int) -> list[dict]:
     return draws
 
 
-def fold_auc(family: str, params: dict, folded: DataFrame, fold: int, seed: int) -> float:
-    train = folded.filter(F.col("fold") != fold)
-    held = folded.filter(F.col("fold") == fold)
-    model = FITTERS[family](train, params, seed)
-    scored = churn_probability(model, held).select(F.lit(family).alias("model"), LABEL, "probability")
-    row = evaluation.roc_auc(scored).first()
-    auc = float("nan") if row is None or row["roc_auc"] is None else float(row["roc_auc"])
-    log.info("%s %s fold %d: ROC-AUC %.4f", family, params, fold, auc)
-    return auc
-
-
-def _stored_results(spark: SparkSession, results_dir: str | None) -> dict[tuple[int, int], float]:
-    """Fold scores already stored by an earlier, interrupted run of the same search."""
-    if not results_dir:
-        return {}
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(results_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return {}
-    rows = spark.read.schema("trial int, fold int, auc double").json(f"{results_dir}/*/*.json").collect()
-    return {(r["trial"], r["fold"]): r["auc"] for r in rows}
-
-
-def _fit_cost(family: str, params: dict) -> float:
-    """Rough relative cost of one fit, to start the longest fits first."""
-    depth = float(params.get("max_depth", 1))
-    if family == "boosted_trees":
-        return float(params.get("n_estimators", 1)) * (depth + 2)
-    if family == "random_forest":
-        return 5.0 * (depth + 2)
-    return 10.0
-
-
-def random_searches(
-    folded: DataFrame,
-    spaces: dict[str, list[dict]],
-    n_iter: int = 15,
-    k: int = 5,
-    seeds: dict[str, int] | None = None,
-    parallel: int = 8,
-    results_dirs: dict[str, str] | None = None,
-) -> dict[str, list[dict]]:
-    """Random searches of several model families sharing one pool of concurrent fits.
-
-    Every draw is scored by its mean k-fold ROC-AUC. Fits of all families are
-    interleaved, longest first, so short fits fill the gaps left by long
-    sequential boosting. With ``results_dirs`` each fold score is stored as
-    soon as it is known and a rerun skips the fits already scored. Returns,
-    per family, one dict per trial: trial, params, cv_roc_auc, is_best
-    (highest mean, lowest trial on ties).
-    """
-    spark = folded.sparkSession
-    seeds = seeds or {}
-    results_dirs = results_dirs or {}
-    draws = {fam: draw_parameters(space, n_iter, seeds.get(fam, 42)) for fam, space in spaces.items()}
-    done = {fam: _stored_results(spark, results_dirs.get(fam)) for fam in spaces}
-    jobs = sorted(
-        (
-            (fam, t, f)
-            for fam in spaces
-            for t in range(len(draws[fam]))
-            for f in range(k)
-            if (t, f) not in done[fam]
-        ),
-        key=lambda j: -_fit_cost(j[0], draws[j[0]][j[1]]),
-    )
-
-    def score(job):
-        fam, t, f = job
-        auc = fold_auc(fam, draws[fam][t], folded, f, seeds.get(fam, 42))
-        if results_dirs.get(fam):
-            spark.createDataFrame([(t, f, auc)], "trial int, fold int, auc double").coalesce(1).write.mode(
-                "overwrite"
-            ).json(f"{results_dirs[fam]}/t{t}_f{f}")
-        return job, auc
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for (fam, t, f), auc in pool.map(score, jobs):
-            done[fam][(t, f)] = auc
-    out = {}
-    for fam in spaces:
-        trials = []
-        for t, d in enumerate(draws[fam]):
-            vals = [done[fam][(t, f)] for f in range(k) if (t, f) in done[fam]]
-            trials.append({"trial": t, "params": d, "cv_roc_auc": float(np.mean(vals)) if vals else float("nan")})
-        best = max(trials, key=lambda r: (r["cv_roc_auc"], -r["trial"]))
-        for r in trials:
-            r["is_best"] = r["trial"] == best["trial"]
-        out[fam] = trials
-    return out
+def held_out_scores(spark: SparkSession, rows: TrainingRows, jobs: list[tuple[str, int, dict, int]], seed: int) -> DataFrame:
+    """(model, trial, fold, churned, probability) for jobs (family, trial, parameters, fold held out)."""
+    held = spark.sparkContext.broadcast(rows)
+    names = ["model", "trial", "fold", "churned", "probability"]
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                family, trial, params, fold = jobs[number]
+                x, y, out = held.value.x, held.value.y, held.value.fold == fold
+                model = learners.LEARNERS[family](x[~out], y[~out], params, seed)
+                p = learners.probabilities(family, model, x[out])
+                same = [pa.array([value] * len(p)) for value in (family, trial, fold)]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(y[out]), pa.array(p)], names)
+
+    return spark.range(0, len(jobs), 1, max(1, len(jobs))).mapInArrow(
+        score, "model string, trial long, fold long, churned long, probability double")
 
 
 def random_search(
-    family: str,
-    folded: DataFrame,
-    space: list[dict],
-    n_iter: int = 15,
-    k: int = 5,
-    seed: int = 42,
-    parallel: int = 8,
-    results_dir: str | None = None,
-) -> list[dict]:
-    """The random search of one model family (see ``random_searches``)."""
-    return random_searches(
-        folded, {family: space}, n_iter, k, {family: seed}, parallel, {family: results_dir} if results_dir else None
-    )[family]
+    spark: SparkSession, rows: TrainingRows, spaces: dict[str, list[dict]], n_iter: int = 15, k: int = 5, seed: int = 42
+) -> DataFrame:
+    """(model, trial, params, cv_roc_auc, is_best): draws scored by their mean ROC-AUC over ``k`` folds.
+
+    Every draw and fold is one task. The best draw has the highest mean, the lowest trial on ties.
+    A family's draws depend on its own space and the seed only.
+    """
+    draws = [(family, trial, params) for family, space in spaces.items() for trial, params in enumerate(draw_parameters(space, n_iter, seed))]
+    jobs = [(*draw, fold) for draw in draws for fold in range(k)]
+    jobs.sort(key=lambda job: -float(job[2].get("n_estimators", 0)) * float(job[2].get("max_depth", 0)))  # longest first
+    scores = held_out_scores(spark, rows, jobs, seed)
+    search = F.to_json(F.struct("model", "trial", "fold"))
+    aucs = evaluation.roc_auc(scores.select(search.alias("model"), "churned", "probability"))
+    parsed = aucs.select(F.from_json("model", "model string, trial int, fold int").alias("of"), "roc_auc")
+    means = {(r["model"], r["trial"]): r["auc"] for r in parsed.groupBy("of.model", "of.trial").agg(F.avg("roc_auc").alias("auc")).collect()}
+    trials = []
+    for family in spaces:
+        own = [(trial, params, means.get((family, trial))) for f, trial, params in draws if f == family]
+        best = max(own, key=lambda t: (-math.inf if t[2] is None else t[2], -t[0]), default=(None,))[0]
+        trials += [(family, trial, {name: str(v) for name, v in params.items()}, auc, trial == best) for trial, params, auc in own]
+    return spark.createDataFrame(trials, "model string, trial int, params map<string,string>, cv_roc_auc double, is_best boolean")

@@ -65,7 +65,12 @@ class RetailTables:
         return features.split_time_windows(self.clean(), self.params)
 
     def features(self) -> DataFrame:
-        return features.customer_features(self.clean(), self.params)
+        """The feature table, stored once per input version."""
+        return store.stored(
+            self.spark,
+            store.stored_dir(self.spark, self.root, "customer-features", self.params),
+            lambda: features.customer_features(self.clean(), self.params),
+        )
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -189,16 +194,13 @@ def customer_churn_features(spark: SparkSession, root: str) -> DataFrame:
 
     Fails if the date column is missing or not a timestamp, or if the
     observation and outcome windows overlap; logs the feature sanity checks
-    without aborting; writes the table (overwriting) and returns the stored copy.
+    without aborting; returns the stored table.
     """
     t = tables(spark, root)
     clean = t.clean()
     for row in features.check_leakage(features.window_ranges(clean, t.params)).collect():
         log.info("%s window: %s lines from %s to %s", row["window"], row["lines"], row["first_date"], row["last_date"])
-    feats = features.customer_features(clean, t.params)
-    out = job_dir(spark, root, "customer-features")
-    writers.write_table(feats, out)
-    stored = spark.read.parquet(out)
+    stored = t.features()
     for row in quality.feature_checks(stored).collect():
         level = logging.INFO if row["passed"] else logging.WARNING
         log.log(level, "feature check %s: %s failing rows", row["check_name"], row["failures"])

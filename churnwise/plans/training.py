@@ -1,21 +1,16 @@
 """Model and persona jobs: tuning, evaluation, persistence, scoring and segmentation.
 
-The tuned-model job is expensive (three random searches of 15 draws times
-5 folds), so it stores its artefacts below the shared checkpoint folder, in
-a folder keyed by the input folder: the feature table, the split, every
-search trial, the three fitted pipelines, the evaluation record and the
-predictor manifest, then a completion marker. Scoring and reporting jobs
-load those artefacts; a job stopped part-way leaves no marker and the next
-run rebuilds everything with overwrites.
+Tuning stores its artefacts below the shared checkpoint folder, in a folder keyed by the input
+tables: the split, every search trial, the three fitted models, the hold-out probabilities, the
+evaluation record and the predictor manifest, then a completion marker. Scoring and reporting jobs
+load those artefacts; a job stopped part-way leaves no marker and the next run writes them anew.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import math
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +18,11 @@ from churnwise.operators import evaluation, models, sampling, segmentation
 from churnwise.params import DEFAULT_PARAMS, DEFAULT_PERSONA_NAMES, MODEL_NAMES, RetentionParams
 from churnwise.plans.retail import tables
 from churnwise.schemas import CUSTOMER_SEGMENTS, EVALUATION_RECORD, FEATURE_MANIFEST, PREDICTORS, SEGMENT_PROFILES
+from churnwise.sources import store as stores
 from churnwise.sources.store import path_exists, path_lock, stored_dir
 
 log = logging.getLogger("churnwise")
 
-ROWS_PER_PARTITION = 200_000
-
-# Largest search-space table brought to the driver (it lists parameter ranges).
-MAX_SEARCH_ROWS = 10_000
-
 
 def artefact_dir(spark: SparkSession, root: str, params: RetentionParams, kind: str) -> str:
     return stored_dir(spark, root, kind, params)
@@ -44,15 +35,14 @@ def stored_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def search_space(spark: SparkSession, root: str) -> dict[str, list[dict]]:
-    """Search distributions per model family from the ``search_space`` table (duplicates dropped)."""
-    t = tables(spark, root).table("search_space").dropDuplicates(["model", "parameter"])
-    rows = t.limit(MAX_SEARCH_ROWS + 1).collect()
-    if len(rows) > MAX_SEARCH_ROWS:
-        raise ValueError("search space table is too large")
-    out: dict[str, list[dict]] = {}
-    for r in rows:
-        out.setdefault(r["model"], []).append(r.asDict())
-    return out
+    """Search distributions of the parameters that the model families have; other rows are not read."""
+    table = tables(spark, root).table("search_space")
+    known = F.array(*(F.lit(f"{family} {name}") for family, params in models.PUBLISHED_PARAMS.items() for name in params))
+    rows = table.filter(F.array_contains(known, F.concat_ws(" ", "model", "parameter"))).dropDuplicates(["model", "parameter"])
+    spaces: dict[str, list[dict]] = {family: [] for family in MODEL_NAMES}
+    for row in rows.collect():
+        spaces[row["model"]].append(row.asDict())
+    return spaces
 
 
 class TrainedModels:
@@ -71,15 +61,19 @@ class TrainedModels:
         return path_exists(self.spark, self.path("_complete"))
 
     def features(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("features"))
+        return tables(self.spark, self.root, self.params).features()
 
     def split(self) -> DataFrame:
         return self.spark.read.parquet(self.path("split"))
 
-    def model(self, name: str) -> PipelineModel:
-        return PipelineModel.load(self.path(f"models/{name}"))
+    def holdout(self) -> DataFrame:
+        """(customer_id, churned, model, probability) of the customers that no model was fitted on."""
+        return self.spark.read.parquet(self.path("holdout"))
 
-    def models(self) -> dict[str, PipelineModel]:
+    def model(self, name: str) -> models.ChurnModel:
+        return models.ChurnModel.load(self.spark, self.path(f"models/{name}"))
+
+    def models(self) -> dict[str, models.ChurnModel]:
         return {m: self.model(m) for m in MODEL_NAMES}
 
     def record(self) -> DataFrame:
@@ -94,82 +88,56 @@ class TrainedModels:
         return self.spark.read.schema(FEATURE_MANIFEST).json(self.path("feature_manifest"))
 
 
-def train_churn_models(spark: SparkSession, root: str, params: RetentionParams = DEFAULT_PARAMS, force: bool = False) -> TrainedModels:
-    """Tune, fit, evaluate and store the three churn classifiers (once per input folder)."""
+def train_churn_models(spark: SparkSession, root: str, params: RetentionParams = DEFAULT_PARAMS) -> TrainedModels:
+    """Tune, fit, evaluate and store the three churn classifiers (once per input version)."""
     store = TrainedModels(spark, root, params)
     with path_lock(store.base):
-        if store.complete() and not force:
-            return store
-        return _train(spark, root, params, store)
+        if not store.complete():
+            _train(spark, root, params, store)
+    return store
 
 
-def _train(spark: SparkSession, root: str, params: RetentionParams, store: TrainedModels) -> TrainedModels:
-    """Searches, refits, evaluation and storage; the completion marker is written last."""
-    feats = stored_table(tables(spark, root, params).features(), store.path("features"))
-    folded = stored_table(
-        sampling.split_with_folds(feats, "churned", params.test_size, params.seed, params.n_folds), store.path("split")
-    )
-    # Many concurrent fits on a small cohort are bound by task scheduling:
-    # one partition per ~200k customers keeps a large cohort fully parallel.
-    n_rows = folded.count()
-    folded = folded.coalesce(max(1, min(folded.rdd.getNumPartitions(), math.ceil(n_rows / ROWS_PER_PARTITION)))).cache()
-    train = folded.filter(~F.col("is_test"))
-    test = folded.filter(F.col("is_test"))
+def _train(spark: SparkSession, root: str, params: RetentionParams, store: TrainedModels) -> None:
+    """Search, refits, evaluation and storage; the completion marker is written last."""
+    split = sampling.split_with_folds(store.features(), "churned", params.test_size, params.seed, params.n_folds)
+    split = stored_table(split, store.path("split"))
+    rows = models.training_rows(split.filter(~F.col("is_test")), params.seed)
     space = search_space(spark, root)
+    trials = models.random_search(spark, rows, space, params.n_iter, params.n_folds, params.seed)
+    trials.coalesce(1).write.mode("overwrite").json(store.path("trials"))
 
-    trial_rows, fitted = [], {}
-    for i, family in enumerate(MODEL_NAMES):
-        trials = models.random_search(
-            family, train, space.get(family, []), params.n_iter, params.n_folds, params.seed + i,
-            results_dir=store.path(f"search/{family}"),
-        )
-        best = next(t for t in trials if t["is_best"])
-        refit_marker = store.path(f"models/{family}_refit")
-        if path_exists(spark, refit_marker):
-            model = store.model(family)
-        else:
-            model = models.FITTERS[family](train, best["params"], params.seed)
-            model.write().overwrite().save(store.path(f"models/{family}"))
-            spark.createDataFrame([(family,)], "model string").coalesce(1).write.mode("overwrite").json(refit_marker)
-        fitted[family] = (model, best)
-        for t in trials:
-            trial_rows.append(
-                (family, t["trial"], {k: str(v) for k, v in t["params"].items()}, t["cv_roc_auc"], t["is_best"])
-            )
-    spark.createDataFrame(
-        trial_rows, "model string, trial int, params map<string,string>, cv_roc_auc double, is_best boolean"
-    ).coalesce(1).write.mode("overwrite").json(store.path("trials"))
-
-    scored = models.score_customers({m: fm[0] for m, fm in fitted.items()}, test)
+    best = store.trials().filter("is_best")
+    typed = {family: {row["parameter"]: float if row["distribution"] != "choice" else str for row in own} for family, own in space.items()}
+    wanted = {r["model"]: {name: typed[r["model"]][name](value) for name, value in r["params"].items()} for r in best.collect()}
+    fitted = models.fit_models(spark, rows, {family: wanted[family] for family in MODEL_NAMES}, params.seed)
+    for family, model in fitted.items():
+        model.save(spark, store.path(f"models/{family}"))
+
+    scored = stored_table(models.score_customers(fitted, split.filter(F.col("is_test"))), store.path("holdout"))
     counts = evaluation.confusion_matrix(scored)
-    metrics = evaluation.classification_metrics(counts)
-    auc = evaluation.roc_auc(scored)
-    best_rows = spark.createDataFrame(
-        [(m, float(b["cv_roc_auc"]), {k: str(v) for k, v in b["params"].items()}) for m, (_, b) in fitted.items()],
-        "model string, cv_roc_auc double, best_params map<string,string>",
-    )
     record = (
-        metrics.join(auc, "model")
+        evaluation.classification_metrics(counts)
+        .join(evaluation.roc_auc(scored), "model")
         .join(counts, "model")
-        .join(best_rows, "model")
+        .join(best.select("model", "cv_roc_auc", F.col("params").alias("best_params")), "model")
         .select(
             "model", "accuracy", "precision", "recall", "f1_score", "roc_auc", "cv_roc_auc", "best_params",
             F.array(F.array("tn", "fp"), F.array("fn", "tp")).alias("confusion_matrix"),
         )
     )
     record.coalesce(1).write.mode("overwrite").json(store.path("evaluation_record"))
-    stored_record = store.record()
-    board = evaluation.model_leaderboard(
-        stored_record.select("model", "accuracy", "precision", "recall", "f1_score"), stored_record.select("model", "roc_auc")
-    )
-    for row in board.filter("is_champion").collect():
+    for row in _champion(store.record()).collect():
         log.info("champion by hold-out ROC-AUC: %s (%.4f)", row["model"], row["roc_auc"])
     spark.createDataFrame([(list(PREDICTORS), len(PREDICTORS))], FEATURE_MANIFEST).coalesce(1).write.mode(
         "overwrite"
     ).json(store.path("feature_manifest"))
     spark.createDataFrame([(json.dumps({"root": root}),)], "run string").write.mode("overwrite").json(store.path("_complete"))
-    folded.unpersist()
-    return store
+
+
+def _champion(record: DataFrame) -> DataFrame:
+    board = evaluation.model_leaderboard(
+        record.select("model", "accuracy", "precision", "recall", "f1_score"), record.select("model", "roc_auc"))
+    return board.filter("is_champion")
 
 
 # -- registered jobs -----------------------------------------------------------
@@ -188,9 +156,7 @@ def churn_model_training(spark: SparkSession, root: str) -> DataFrame:
 
 def model_champion(spark: SparkSession, root: str) -> DataFrame:
     """The model with the best hold-out ROC-AUC (ties: standard model order)."""
-    rec = train_churn_models(spark, root).record()
-    board = evaluation.model_leaderboard(rec.select("model", "accuracy", "precision", "recall", "f1_score"), rec.select("model", "roc_auc"))
-    return board.filter("is_champion")
+    return _champion(train_churn_models(spark, root).record())
 
 
 def evaluation_record(spark: SparkSession, root: str) -> DataFrame:
@@ -216,22 +182,27 @@ def feature_manifest(spark: SparkSession, root: str) -> DataFrame:
 def customer_risk_scoring(spark: SparkSession, root: str, params: RetentionParams = DEFAULT_PARAMS) -> DataFrame:
     """Score every featured customer with the three stored models and band the forest's probability."""
     store = train_churn_models(spark, root, params)
-    feats = store.features()
-    scored = models.score_customers(store.models(), feats)
-    wide = scored.groupBy("customer_id", "churned").pivot("model", list(MODEL_NAMES)).agg(F.first("probability"))
     p = F.col("random_forest")
     band = F.when(p >= params.risk_high, "High").when(p >= params.risk_moderate, "Moderate").otherwise("Low")
-    risk = wide.select(
-        "customer_id",
-        F.col("logistic_regression").alias("logistic_probability"),
-        F.col("random_forest").alias("forest_probability"),
-        F.col("boosted_trees").alias("boosted_probability"),
-        (p > 0.5).cast("int").alias("forest_class"),
-        band.alias("risk_band"),
-        F.abs(p - 0.5).alias("distance_from_boundary"),
-        "churned",
-    )
-    return stored_table(risk, store.path("customer_risk"))
+
+    def score() -> DataFrame:
+        return models.with_probabilities(store.features(), store.models()).select(
+            "customer_id",
+            F.col("logistic_regression").alias("logistic_probability"),
+            F.col("random_forest").alias("forest_probability"),
+            F.col("boosted_trees").alias("boosted_probability"),
+            (p > 0.5).cast("int").alias("forest_class"),
+            band.alias("risk_band"),
+            F.abs(p - 0.5).alias("distance_from_boundary"),
+            "churned",
+        )
+
+    return stores.stored(spark, store.path("customer_risk"), score)
+
+
+def holdout_roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Each tuned model's full ROC curve over the hold-out customers, from their stored probabilities."""
+    return evaluation.roc_curve(train_churn_models(spark, root).holdout())
 
 
 # -- single fits with the published parameters ---------------------------------
@@ -239,14 +210,13 @@ def customer_risk_scoring(spark: SparkSession, root: str, params: RetentionParam
 
 def _split(spark: SparkSession, root: str, params: RetentionParams = DEFAULT_PARAMS) -> DataFrame:
     feats = tables(spark, root, params).features()
-    return sampling.split_with_folds(feats, "churned", params.test_size, params.seed, params.n_folds).cache()
+    return sampling.split_with_folds(feats, "churned", params.test_size, params.seed, params.n_folds)
 
 
 def fit_logistic_churn(spark: SparkSession, root: str) -> DataFrame:
     """Coefficients of the balanced elastic-net logistic model fitted on all customers."""
-    feats = tables(spark, root).features().cache()
     p = models.PUBLISHED_PARAMS["logistic_regression"]
-    return models.logistic_coefficients(models.fit_logistic(feats, p["C"], p["l1_ratio"]))
+    return models.logistic_coefficients(spark, models.fit_logistic(tables(spark, root).features(), p["C"], p["l1_ratio"]))
 
 
 def _test_probabilities(model, split: DataFrame) -> DataFrame:
@@ -271,7 +241,7 @@ def fit_boosted_trees_churn(spark: SparkSession, root: str) -> DataFrame:
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """The 14 predictors ranked by the published-parameter forest's impurity importance."""
     split = _split(spark, root)
-    return models.feature_importance(models.fit_random_forest(split.filter(~F.col("is_test")), None, DEFAULT_PARAMS.seed))
+    return models.feature_importance(spark, models.fit_random_forest(split.filter(~F.col("is_test")), None, DEFAULT_PARAMS.seed))
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
@@ -302,16 +272,14 @@ def standardize_rfm(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _points(spark: SparkSession, root: str, params: RetentionParams = DEFAULT_PARAMS):
-    store_dir = artefact_dir(spark, root, params, "personas")
-    feats = stored_table(tables(spark, root, params).features(), f"{store_dir}/features")
-    points = segmentation.standardize_rfm(feats).cache()
-    return feats, points, store_dir
+    feats = tables(spark, root, params).features()
+    return feats, segmentation.standardize_rfm(feats).cache()
 
 
 def kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
     """k = 4 Euclidean k-means on the standardized log RFM points, best of ten restarts."""
     p = DEFAULT_PARAMS
-    _, points, _ = _points(spark, root)
+    _, points = _points(spark, root)
     return segmentation.kmeans_segments(points, 4, p.n_init, p.seed, p.kmeans_max_iter)
 
 
@@ -341,7 +309,7 @@ def persona_tables(spark: SparkSession, root: str, params: RetentionParams = DEF
 
 def _build_personas(spark: SparkSession, root: str, params: RetentionParams, store_dir: str, marker: str) -> None:
     """Run the clustering, profiling and naming, and store the persona tables."""
-    feats, points, _ = _points(spark, root, params)
+    feats, points = _points(spark, root, params)
     k_table, assignments, k = segmentation.select_k(
         points, params.ks, params.n_init, params.seed, params.kmeans_max_iter
     )

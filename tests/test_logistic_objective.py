@@ -1,4 +1,4 @@
-"""The MLlib logistic fit minimises C * sum_i w_i logloss_i + l1 * |b|_1 + (1 - l1) / 2 * |b|^2.
+"""The logistic fit minimises C * sum_i w_i logloss_i + l1 * |b|_1 + (1 - l1) / 2 * |b|^2.
 
 The rows are random numbers made up for the test; the reference minimiser is
 found independently with accelerated proximal gradient in numpy.
@@ -53,7 +53,7 @@ def test_logistic_matches_reference_objective(spark):
     df = spark.createDataFrame(rows, schema)
     C, l1 = 0.5, 0.3
     model = models.fit_logistic(df, C, l1)
-    got = {r["term"]: r["coefficient"] for r in models.logistic_coefficients(model).collect()}
+    got = {r["term"]: r["coefficient"] for r in models.logistic_coefficients(spark, model).collect()}
     n1 = y.sum()
     w = np.where(y == 1, n / (2.0 * n1), n / (2.0 * (n - n1)))
     ref = _reference_solution(X, y, w, C, l1)

@@ -156,39 +156,6 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert joined.select("segment").distinct().count() == 4
 
 
-def test_search_resumes_from_stored_fold_scores(spark, tmp_path, monkeypatch):
-    from churnwise.operators import models
-    from churnwise.schemas import PREDICTORS
-
-    rng = random.Random(3)
-    # made-up customers for the test
-    rows = []
-    for i in range(120):
-        vals = [rng.random() for _ in PREDICTORS]
-        vals[-1] = rng.random() < 0.3
-        rows.append((i, *vals, int(vals[0] + rng.random() * 0.5 > 0.8)))
-    schema = "customer_id long, " + ", ".join(
-        f"{c} {'boolean' if c == 'has_returns' else 'double'}" for c in PREDICTORS
-    ) + ", churned int"
-    folded = sampling.split_with_folds(spark.createDataFrame(rows, schema), k=2).filter("NOT is_test")
-    space = [
-        {"parameter": "C", "distribution": "log_uniform", "low": 0.01, "high": 10.0, "choices": None},
-        {"parameter": "l1_ratio", "distribution": "uniform", "low": 0.0, "high": 1.0, "choices": None},
-    ]
-    results = str(tmp_path / "search")
-    first = models.random_search("logistic_regression", folded, space, n_iter=2, k=2, seed=5, results_dir=results)
-
-    def no_refit(*args, **kwargs):
-        raise AssertionError("a stored fold score was recomputed")
-
-    monkeypatch.setattr(models, "fold_auc", no_refit)
-    again = models.random_search("logistic_regression", folded, space, n_iter=2, k=2, seed=5, results_dir=results)
-    assert [t["cv_roc_auc"] for t in again] == [t["cv_roc_auc"] for t in first]
-    assert sum(t["is_best"] for t in again) == 1
-    for t in first:
-        assert 0.01 <= t["params"]["C"] <= 10.0 and 0.0 <= t["params"]["l1_ratio"] <= 1.0
-
-
 def test_exact_auc_across_many_sort_partitions(spark):
     rng = random.Random(9)
     # made-up scores for three models, forced over many sort partitions
@@ -237,42 +204,3 @@ def test_forest_quality_and_repeatability(spark, sf01):
     ).first()[0]
     assert worst == 0.0
     assert first.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
-
-
-def test_shared_pool_search_equals_separate_searches(spark):
-    from churnwise.operators import models
-    from churnwise.schemas import PREDICTORS
-
-    rng = random.Random(8)
-    # made-up customers for the test
-    rows = []
-    for i in range(100):
-        vals = [rng.random() for _ in PREDICTORS]
-        vals[-1] = rng.random() < 0.3
-        rows.append((i, *vals, int(vals[1] + rng.random() * 0.5 > 0.8)))
-    schema = "customer_id long, " + ", ".join(
-        f"{c} {'boolean' if c == 'has_returns' else 'double'}" for c in PREDICTORS
-    ) + ", churned int"
-    folded = sampling.split_with_folds(spark.createDataFrame(rows, schema).coalesce(1), k=2).filter("NOT is_test").cache()
-    spaces = {
-        "logistic_regression": [
-            {"parameter": "C", "distribution": "log_uniform", "low": 0.01, "high": 10.0, "choices": None},
-            {"parameter": "l1_ratio", "distribution": "uniform", "low": 0.0, "high": 1.0, "choices": None},
-        ],
-        "random_forest": [
-            {"parameter": "n_estimators", "distribution": "int", "low": 5.0, "high": 8.0, "choices": None},
-            {"parameter": "max_depth", "distribution": "int", "low": 2.0, "high": 3.0, "choices": None},
-            {"parameter": "min_samples_leaf", "distribution": "int", "low": 1.0, "high": 2.0, "choices": None},
-            {"parameter": "min_samples_split", "distribution": "int", "low": 2.0, "high": 3.0, "choices": None},
-            {"parameter": "max_features", "distribution": "choice", "low": None, "high": None, "choices": ["sqrt", "log2"]},
-        ],
-    }
-    seeds = {"logistic_regression": 42, "random_forest": 43}
-    shared = models.random_searches(folded, spaces, n_iter=2, k=2, seeds=seeds)
-    for fam, space in spaces.items():
-        alone = models.random_search(fam, folded, space, n_iter=2, k=2, seed=seeds[fam])
-        assert [t["cv_roc_auc"] for t in alone] == pytest.approx([t["cv_roc_auc"] for t in shared[fam]])
-        assert [t["params"] for t in alone] == [t["params"] for t in shared[fam]]
-        for t in alone:
-            if fam == "random_forest":
-                assert 5 <= t["params"]["n_estimators"] <= 8 and t["params"]["max_features"] in ("sqrt", "log2")

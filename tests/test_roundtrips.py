@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from churnwise.operators import models
@@ -40,13 +39,12 @@ def test_feature_table_round_trip(spark, sf001, tmp_path):
         ).count() == 0
 
 
-def test_saved_pipeline_scores_the_same(spark, sf001, tmp_path):
-    feats = retail.tables(spark, sf001).features().cache()
-    model = models.fit_logistic(feats, 0.5, 0.5)
-    path = str(tmp_path / "lr")
-    model.write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
-    a = models.churn_probability(model, feats).select("customer_id", "probability")
-    b = models.churn_probability(loaded, feats).select("customer_id", F.col("probability").alias("p2"))
-    worst = a.join(b, "customer_id").select(F.max(F.abs(F.col("probability") - F.col("p2")))).first()[0]
-    assert worst == 0.0
+def test_saved_models_score_the_same(spark, sf001, tmp_path):
+    feats = retail.tables(spark, sf001).features()
+    params = {family: dict(p) for family, p in models.PUBLISHED_PARAMS.items()}
+    fitted = models.fit_models(spark, models.training_rows(feats), params)
+    for family, model in fitted.items():
+        path = str(tmp_path / family)
+        model.save(spark, path)
+        scored = models.with_probabilities(feats, {"before": model, "after": models.ChurnModel.load(spark, path)})
+        assert scored.filter("before != after or before not between 0 and 1").count() == 0
