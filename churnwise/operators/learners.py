@@ -103,6 +103,12 @@ def finished(trees: list[Model], values: list[np.ndarray], edges: np.ndarray, ro
     }
 
 
+def single_leaf(width: int, value: float) -> Model:
+    """What a fit without rows gives."""
+    leaf = {"feature": [-1], "threshold": [0.0], "left": [-1], "value": [value], "roots": [0], "importance": [0.0] * width}
+    return {name: np.array(values) for name, values in leaf.items()}
+
+
 def tree_sums(model: Model, x: np.ndarray) -> np.ndarray:
     """The sum of all trees' leaf values per row of ``x``."""
     feature, threshold, left = model["feature"].astype(np.int64), model["threshold"], model["left"].astype(np.int64)
@@ -124,6 +130,8 @@ def random_forest(x: np.ndarray, y: np.ndarray, params: dict, seed: int) -> Mode
     """
     rng = np.random.default_rng(seed)
     n, width = x.shape
+    if not n:
+        return single_leaf(width, 0.5)
     looked_at = max(1, int(np.sqrt(width) if params["max_features"] == "sqrt" else np.log2(width)))
     share = np.array([n / (2 * max(1, n - y.sum())), n / (2 * max(1, y.sum()))])[y]
     codes, edges = binned(x)
@@ -163,6 +171,8 @@ def boosted_trees(x: np.ndarray, y: np.ndarray, params: dict, seed: int) -> Mode
     """
     rng = np.random.default_rng(seed)
     n, width = x.shape
+    if not n:
+        return single_leaf(width, 0.0)
     alpha, reg_lambda, rate = (float(params[p]) for p in ("reg_alpha", "reg_lambda", "learning_rate"))
     weight = np.where(y == 1, (n - y.sum()) / max(1, y.sum()), 1.0)
     looked_at = max(1, int(float(params["colsample_bytree"]) * width))
