@@ -35,7 +35,7 @@ def name_texts(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     starts = F.sequence(F.lit(0), F.greatest(F.octet_length("content") - 1, F.lit(0)), F.lit(block_bytes))
     blocks = texts.select("copy", F.posexplode(F.transform(starts, lambda at: F.substring("content", at + 1, F.lit(block_bytes)))))
     blocks = blocks.select("copy", F.col("pos").alias("place"), F.col("col").alias("block"))
-    named = stored(blocks.join(sorted_names(blocks.select("block")), "block").drop("block"), "blocks")
+    named = stored(blocks.join(sorted_names(blocks.select("block")).hint("merge"), "block").drop("block"), "blocks")
     level, done = 0, []
     while True:
         longest = named.groupBy("copy").agg(F.max("place").alias("last"))
@@ -75,8 +75,9 @@ def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     judged = named.join(groups, ["level", "name"]).select(
         "copy", F.col("stays.id").alias("keep_id"), "group_size", (F.col("stays.copy") == F.col("copy")).alias("kept")
     )
+    # Texts never go through the driver: repeated ones look small on disk, where Spark would choose to broadcast them.
     return alone.select("row", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept")).unionAll(
-        copies.join(judged, "copy").select("row", "keep_id", "group_size", "kept")
+        copies.join(judged.hint("merge"), "copy").select("row", "keep_id", "group_size", "kept")
     )
 
 

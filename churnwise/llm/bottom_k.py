@@ -200,6 +200,8 @@ def family_links(lists: DataFrame, sets: DataFrame, likeness: Likeness) -> DataF
         joined = roots != names
         return pa.table({"a": roots[joined], "b": names[joined]})
 
+    # Dealt anew, or Spark would keep the join's layout, where a whole family is in one task.
+    dealt = dealt.repartition("family", "low", "high")
     return dealt.groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
 
 
