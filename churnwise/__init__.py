@@ -1,7 +1,7 @@
 """churnwise: customer-retention analytics on Spark.
 
 Raw invoice lines go in; a clean transaction table, leakage-free churn
-features and labels, tuned MLlib churn classifiers, RFM personas and
+features and labels, tuned churn classifiers, RFM personas and
 dashboard-ready report tables come out, all as DataFrames.
 """
 
