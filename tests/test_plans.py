@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from churnwise.operators import features
 from churnwise.plans import retail
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -49,7 +50,7 @@ def test_no_python_in_relational_jobs(spark, sf001, name):
 
 
 def test_feature_plan_prunes_and_pushes_down(spark, sf001):
-    plan = plan_of(retail.tables(spark, sf001).features())
+    plan = plan_of(features.customer_features(retail.tables(spark, sf001).clean()))
     assert "Window" not in plan
     scans = [b for b in nodes(plan).values() if re.match(r"\(\d+\) Scan parquet", b)]
     assert scans
