@@ -22,7 +22,9 @@ BLOCK_BYTES = 4096
 
 def sorted_names(values: DataFrame) -> DataFrame:
     """The distinct rows with a ``name``: an integer that grows in their sorted order."""
-    ordered = values.distinct().repartitionByRange(*values.columns).sortWithinPartitions(*values.columns)
+    # Ranges follow the first bytes only, as a sample of what they are made from goes to the driver.
+    starts = [F.substring(name, 1, 64) if kind == "binary" else F.col(name) for name, kind in values.dtypes]
+    ordered = values.distinct().repartitionByRange(*starts).sortWithinPartitions(*values.columns)
     return stored(ordered.withColumn("name", F.monotonically_increasing_id()), "names")
 
 
