@@ -257,6 +257,44 @@ def churn_rate_by_cutoff(
     )
 
 
+def quarterly_revenue_bridge(clean: DataFrame, years: tuple[int, int] = (2009, 2011)) -> DataFrame:
+    """Each quarter's revenue, and what new, reactivated, kept and lost customers changed in it.
+
+    One row per quarter from the first with purchases to the last, within ``years``. A customer has
+    at most one row per quarter before their quarters are compared.
+    """
+    bought = clean.filter((F.col("quantity") > 0) & F.year("invoice_date").between(*years))
+    quarter = F.to_date(F.date_trunc("quarter", F.col("invoice_date")))
+    spend = bought.groupBy("customer_id", quarter.alias("quarter")).agg(F.sum("total_amount").alias("now"))
+    own = Window.partitionBy("customer_id").orderBy("quarter")
+    after = F.add_months("quarter", 3)
+    compared = spend.select(
+        "quarter", "now", after.alias("after"), F.lead("quarter").over(own).alias("next"),
+        F.lag("quarter").over(own).alias("last"), F.lag("now").over(own).alias("before"))
+    kept = F.add_months("last", 3) == F.col("quarter")
+    kind = F.when(F.col("last").isNull(), "new").when(kept, "kept").otherwise("reactivated")
+    present = F.struct("quarter", kind.alias("kind"), "now", F.when(kept, F.col("before")).alias("before"))
+    gone = F.struct(F.col("after").alias("quarter"), F.lit("lost").alias("kind"), F.lit(None).cast("double").alias("now"), F.col("now").alias("before"))
+    left = F.col("next").isNull() | (F.col("next") > F.col("after"))
+    moves = compared.select(F.inline(F.when(left, F.array(present, gone)).otherwise(F.array(present))))
+    of, change = F.col("kind"), F.col("now") - F.col("before")
+    totals = moves.groupBy("quarter").agg(
+        F.sum("now").alias("revenue"),
+        *(F.count_if(of == k).alias(f"{k}_customers") for k in ("new", "reactivated", "kept", "lost")),
+        *(_sum0(F.when(of == k, F.col("now"))).alias(f"{k}_revenue") for k in ("new", "reactivated")),
+        _sum0(F.when(change > 0, change)).alias("expansion_revenue"),
+        _sum0(F.when(change < 0, change)).alias("contraction_revenue"),
+        _sum0(F.when(of == "lost", -F.col("before"))).alias("lost_revenue"),
+    )
+    quarters = clean.sparkSession.createDataFrame(
+        [(dt.date(y, m, 1),) for y in range(years[0], years[1] + 1) for m in (1, 4, 7, 10)], "quarter date")
+    full = quarters.join(totals, "quarter", "left")
+    whole = Window.partitionBy()  # of four rows a year
+    sold = F.when(F.col("revenue").isNotNull(), F.col("quarter"))
+    spanned = full.withColumns({"_first": F.min(sold).over(whole), "_last": F.max(sold).over(whole)})
+    return spanned.filter("quarter between _first and _last").drop("_first", "_last").na.fill(0)
+
+
 def list_customers(features: DataFrame) -> DataFrame:
     """Distinct customer ids in ascending order, with their 1-based position."""
     ordered = features.select("customer_id").distinct().orderBy("customer_id")

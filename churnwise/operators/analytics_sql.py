@@ -135,3 +135,65 @@ SELECT c.cutoff, CAST(count(p.customer_id) AS BIGINT) AS customers,
        avg(p.recency) AS mean_recency
 FROM cutoffs c LEFT JOIN per_cutoff p USING (cutoff)
 GROUP BY c.cutoff"""
+
+QUARTERLY_REVENUE_BRIDGE_SQL = "WITH " + CLEAN_LINES_CTE + """,
+spend AS (
+  SELECT customer_id, CAST(date_trunc('quarter', invoice_date) AS DATE) AS quarter, sum(total_amount) AS amount
+  FROM clean WHERE quantity > 0 AND year(invoice_date) BETWEEN 2009 AND 2011 GROUP BY ALL
+),
+quarters AS (
+  SELECT CAST(unnest(generate_series((SELECT min(quarter) FROM spend), (SELECT max(quarter) FROM spend), INTERVAL 3 MONTH)) AS DATE) AS quarter
+),
+customers AS (SELECT customer_id, min(quarter) AS joined FROM spend GROUP BY customer_id),
+states AS (
+  SELECT q.quarter, c.joined, n.amount AS now, b.amount AS before
+  FROM quarters q CROSS JOIN customers c
+  LEFT JOIN spend n ON n.customer_id = c.customer_id AND n.quarter = q.quarter
+  LEFT JOIN spend b ON b.customer_id = c.customer_id AND b.quarter = q.quarter - INTERVAL 3 MONTH
+)
+SELECT quarter, coalesce(sum(now), 0.0) AS revenue,
+       count(*) FILTER (WHERE joined = quarter) AS new_customers,
+       count(*) FILTER (WHERE joined < quarter AND now IS NOT NULL AND before IS NULL) AS reactivated_customers,
+       count(*) FILTER (WHERE now IS NOT NULL AND before IS NOT NULL) AS kept_customers,
+       count(*) FILTER (WHERE now IS NULL AND before IS NOT NULL) AS lost_customers,
+       coalesce(sum(now) FILTER (WHERE joined = quarter), 0.0) AS new_revenue,
+       coalesce(sum(now) FILTER (WHERE joined < quarter AND before IS NULL), 0.0) AS reactivated_revenue,
+       coalesce(sum(now - before) FILTER (WHERE now > before), 0.0) AS expansion_revenue,
+       coalesce(sum(now - before) FILTER (WHERE now < before), 0.0) AS contraction_revenue,
+       -coalesce(sum(before) FILTER (WHERE now IS NULL), 0.0) AS lost_revenue
+FROM states GROUP BY quarter"""
+
+# Every unit lies at a level of its customer's pile of the product; a return takes what lies on top.
+RETURNS_TRACED_TO_PURCHASES_SQL = "WITH " + CLEAN_LINES_CTE + """,
+summed AS (
+  SELECT *, sum(quantity) OVER w AS total FROM clean WHERE invoice_date IS NOT NULL
+  WINDOW w AS (PARTITION BY customer_id, stock_code ORDER BY invoice_date, quantity < 0, invoice ROWS UNBOUNDED PRECEDING)
+),
+piles AS (
+  SELECT *, CAST(total - least(0, min(total) OVER w) AS BIGINT) AS height,
+         row_number() OVER w AS place
+  FROM summed
+  WINDOW w AS (PARTITION BY customer_id, stock_code ORDER BY invoice_date, quantity < 0, invoice ROWS UNBOUNDED PRECEDING)
+),
+levels AS (
+  SELECT customer_id, stock_code, place, quantity,
+         unnest(CASE WHEN quantity > 0 THEN range(height - quantity, height) ELSE range(height, height - quantity) END) AS level
+  FROM piles WHERE (customer_id, stock_code) IN (SELECT (customer_id, stock_code) FROM clean WHERE quantity < 0)
+),
+pairs AS (
+  SELECT *, lag(place) OVER (PARTITION BY customer_id, stock_code, level ORDER BY place) AS sale,
+         lag(quantity) OVER (PARTITION BY customer_id, stock_code, level ORDER BY place) AS sold
+  FROM levels
+),
+matched AS (
+  SELECT customer_id, stock_code, place, CASE WHEN sold > 0 THEN sale END AS sale, count(*) AS units
+  FROM pairs WHERE quantity < 0 GROUP BY ALL
+)
+SELECT m.customer_id, m.stock_code, r.invoice AS return_invoice, p.invoice AS purchase_invoice, m.units,
+       CAST(floor(epoch(r.invoice_date - p.invoice_date) / 86400) AS BIGINT) AS days_to_return,
+       m.units * p.price AS sale_value, m.units * r.price AS refund_value
+FROM matched m JOIN piles r USING (customer_id, stock_code, place)
+LEFT JOIN piles p ON p.customer_id = m.customer_id AND p.stock_code = m.stock_code AND p.place = m.sale
+UNION ALL
+SELECT customer_id, stock_code, invoice, NULL, -quantity, NULL, NULL, -quantity * price
+FROM clean WHERE invoice_date IS NULL AND quantity < 0"""

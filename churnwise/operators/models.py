@@ -89,22 +89,29 @@ def training_rows(train: DataFrame, seed: int = 42, most: int = MAX_TRAINING_ROW
     return TrainingRows(rows["customer_id"].to_numpy(), rows[list(PREDICTORS)].to_numpy(float), rows["y"].to_numpy(int), rows["fold"].to_numpy(int))
 
 
-def fit_models(spark: SparkSession, rows: TrainingRows, wanted: dict[str, dict], seed: int = 42) -> dict[str, ChurnModel]:
-    """One model per family in ``wanted`` (family to parameters), each fitted in a task of its own."""
+def fit_parts(spark: SparkSession, rows: TrainingRows, wanted: dict[str, tuple[str, dict, np.ndarray | None]], seed: int = 42) -> dict[str, ChurnModel]:
+    """One model per name in ``wanted`` (family, parameters, which of the rows; None for all), each fitted in a task of its own."""
     jobs = list(wanted.items())
-    held = spark.sparkContext.broadcast(rows)
+    held = spark.sparkContext.broadcast((rows, jobs))
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, jobs = held.value
         for batch in batches:
             for number in batch["id"].to_pylist():
-                family, params = jobs[number]
-                model = learners.LEARNERS[family](held.value.x, held.value.y, params, seed)
-                arrays = pa.array([[(name, values.astype(float)) for name, values in model.items()]], pa.map_(pa.string(), pa.list_(pa.float64())))
-                yield pa.RecordBatch.from_arrays([pa.array([family]), arrays], ["family", "arrays"])
-
-    found = spark.range(0, len(jobs), 1, max(1, len(jobs))).mapInArrow(fit, "family string, arrays map<string,array<double>>").collect()
-    fitted = {r["family"]: ChurnModel(r["family"], {name: np.array(values) for name, values in r["arrays"].items()}) for r in found}
-    return {family: fitted[family] for family in wanted}
+                name, (family, params, part) = jobs[number]
+                x, y = (rows.x, rows.y) if part is None else (rows.x[part], rows.y[part])
+                model = learners.LEARNERS[family](x, y, params, seed)
+                arrays = pa.array([[(key, values.astype(float)) for key, values in model.items()]], pa.map_(pa.string(), pa.list_(pa.float64())))
+                yield pa.RecordBatch.from_arrays([pa.array([name]), arrays], ["name", "arrays"])
+
+    found = spark.range(0, len(jobs), 1, max(1, len(jobs))).mapInArrow(fit, "name string, arrays map<string,array<double>>").collect()
+    fitted = {r["name"]: ChurnModel(wanted[r["name"]][0], {key: np.array(values) for key, values in r["arrays"].items()}) for r in found}
+    return {name: fitted[name] for name in wanted}
+
+
+def fit_models(spark: SparkSession, rows: TrainingRows, wanted: dict[str, dict], seed: int = 42) -> dict[str, ChurnModel]:
+    """One model per family in ``wanted`` (family to parameters), each fitted in a task of its own."""
+    return fit_parts(spark, rows, {family: (family, params, None) for family, params in wanted.items()}, seed)
 
 
 def fit_one(family: str, train: DataFrame, params: dict | None, seed: int) -> ChurnModel:

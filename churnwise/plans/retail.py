@@ -15,7 +15,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwise.operators import analytics, cleaning, features, quality
+from churnwise.operators import analytics, cleaning, features, quality, returns
 from churnwise.params import DEFAULT_PARAMS, RetentionParams
 from churnwise.session import apply_session_defaults, output_dir
 from churnwise.sources import store, writers
@@ -295,6 +295,16 @@ def invoice_summary(spark: SparkSession, root: str) -> DataFrame:
     return analytics.invoice_summary(tables(spark, root).clean())
 
 
+def quarterly_revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """What new, reactivated, kept and lost customers changed in each quarter's revenue."""
+    return analytics.quarterly_revenue_bridge(tables(spark, root).clean())
+
+
+def returns_traced_to_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Every return with the purchases it reverses, what was paid for them and what was refunded."""
+    return returns.trace_returns(tables(spark, root).clean())
+
+
 def churn_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Churn and revenue at risk per customer country."""
     t = tables(spark, root)

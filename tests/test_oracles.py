@@ -44,6 +44,9 @@ CASES = {
     "invoice_summary": (analytics_sql.INVOICE_SUMMARY_SQL, ("invoice",)),
     "executive_kpis": (analytics_sql.EXECUTIVE_KPIS_SQL, None),
     "established_customer_churn_revenue": (analytics_sql.ESTABLISHED_CUSTOMER_CHURN_REVENUE_SQL, None),
+    "quarterly_revenue_bridge": (analytics_sql.QUARTERLY_REVENUE_BRIDGE_SQL, ("quarter",)),
+    "returns_traced_to_purchases": (
+        analytics_sql.RETURNS_TRACED_TO_PURCHASES_SQL, ("customer_id", "stock_code", "return_invoice", "purchase_invoice")),
     "churn_by_country": (analytics_sql.CHURN_BY_COUNTRY_SQL, ("country",)),
     "churn_by_acquisition_month": (analytics_sql.CHURN_BY_ACQUISITION_MONTH_SQL, ("first_month",)),
     "churn_rate_by_cutoff": (analytics_sql.CHURN_RATE_BY_CUTOFF_SQL, ("cutoff",)),
