@@ -86,15 +86,19 @@ class Vocabulary(dict):
 
     def __missing__(self, word: bytes) -> int:
         self.others.append(word)
-        self.other_kinds.append(self.ending(word))
         code = self[word] = self.start + len(self.others)
         return code
 
     def __reduce__(self):
         return Vocabulary, (self.words, self.counts, self.shape)
 
+    def classes_of_others(self) -> np.ndarray:
+        own, endings = self.shape.own_classes, self.shape.ending_classes
+        self.other_kinds.extend([own + zlib.crc32(word[-2:]) % endings for word in self.others[len(self.other_kinds) :]])
+        return np.array(self.other_kinds, np.int64)
+
     def classes(self) -> np.ndarray:
-        return np.concatenate([self.kinds, np.array(self.other_kinds, np.int64)])
+        return np.concatenate([self.kinds, self.classes_of_others()])
 
     def hashes(self) -> np.ndarray:
         """64-bit hashes of the other words."""
@@ -180,6 +184,25 @@ def by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
             yield i, order[first:end]
 
 
+def highest(z: np.ndarray) -> np.ndarray:
+    """The maximum of each row, from halves of the columns: far faster than a reduction of short rows."""
+    while (width := z.shape[1]) > 1:
+        z = np.maximum(z[:, : (width + 1) // 2], z[:, width // 2 :])
+    return z
+
+
+def run_sums(values: np.ndarray, order: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of the rows ``values[order]`` over runs, most of which are short: all first rows, plus all second rows, and so on."""
+    total, open_runs, k = values.take(order[starts], axis=0), np.flatnonzero(sizes > 1), 1
+    while len(open_runs) > 16:
+        total[open_runs] += values.take(order[starts[open_runs] + k], axis=0)
+        k += 1
+        open_runs = open_runs[sizes[open_runs] > k]
+    for run in open_runs:
+        total[run] += values.take(order[starts[run] + k : starts[run] + sizes[run]], axis=0).sum(axis=0)
+    return total
+
+
 class ClassModel:
     """Weights of the class softmax: rows for the class pairs, the bias, and three for each word code."""
 
@@ -195,15 +218,26 @@ class ClassModel:
         words = [self.bias + 1 + BACK * b + n for n, b in enumerate(back)]
         return [*words, classes[back[0]] * self.shape.classes + classes[back[1]]]
 
-    def log_shares(self, features: list[np.ndarray]) -> np.ndarray:
-        z = self.weights[features[0]]
+    def sums(self, features: list[np.ndarray]) -> np.ndarray:
+        """Summed weights per place and class, less the highest of each place."""
+        z = self.weights.take(features[0], axis=0)
         for f in features[1:]:
-            z += self.weights[f]
+            z += self.weights.take(f, axis=0)
         z += self.weights[self.bias]
-        z -= z.max(axis=1, keepdims=True)
+        z -= highest(z)
+        return z
+
+    def log_shares(self, features: list[np.ndarray]) -> np.ndarray:
+        z = self.sums(features)
         z -= np.log(np.exp(z).sum(axis=1, keepdims=True))
         return z
 
+    def shares(self, features: list[np.ndarray]) -> np.ndarray:
+        z = self.sums(features)
+        np.exp(z, out=z)
+        z /= z.sum(axis=1, keepdims=True)
+        return z
+
 
 class Trainer(ClassModel):
     def __init__(self, shape: Shape, frequent: int, weights: np.ndarray | None):
@@ -234,21 +268,24 @@ class Trainer(ClassModel):
         for first in range(0, len(places), 8_192):
             part = places[first : first + 8_192]
             features, target = self.features(codes, part, classes), classes[codes[part]]
-            slope = np.exp(self.log_shares(features))
+            slope = self.shares(features)
             slope[np.arange(len(part)), target] -= 1
             for f in features:
                 self.seen[f, target] = True
-                order = np.argsort(f, kind="stable")
+                order = np.argsort(f)
                 ordered = f[order]
                 starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-                self._step(ordered[starts], np.add.reduceat(slope[order], starts, axis=0), np.diff(np.r_[starts, len(f)]))
+                sizes = np.diff(np.r_[starts, len(f)])
+                self._step(ordered[starts], run_sums(slope, order, starts, sizes), sizes)
             self._step(np.array([self.bias]), slope.sum(axis=0, keepdims=True), np.array([len(part)]))
 
     def _step(self, rows: np.ndarray, gradient: np.ndarray, met: np.ndarray) -> None:
-        gradient *= self.seen[rows]
-        self.squares[rows] += np.einsum("ij,ij->i", gradient, gradient)
+        gradient *= self.seen.take(rows, axis=0)
+        squares = self.squares[rows] + np.einsum("ij,ij->i", gradient, gradient)
+        self.squares[rows] = squares
         self.met[rows] += met
-        self.weights[rows] -= self.shape.rate * gradient / np.sqrt(self.squares[rows])[:, None]
+        gradient *= (self.shape.rate / np.sqrt(squares))[:, None]
+        self.weights[rows] = self.weights.take(rows, axis=0) - gradient
 
 
 def texts_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -372,7 +409,7 @@ def coded_blocks(texts: DataFrame, vocabulary, shape: Shape) -> DataFrame:
             columns = [
                 pa.array([block]), pa.array([ids], pa.list_(pa.int64())), pa.array([flat.nbytes]),
                 pa.array([pa.compress(flat.tobytes(), "zstd", asbytes=True)], pa.binary()), pa.array([known.hashes().tobytes()], pa.binary()),
-                pa.array([np.array(known.other_kinds, np.uint8).tobytes()], pa.binary())]
+                pa.array([known.classes_of_others().astype(np.uint8).tobytes()], pa.binary())]
             return pa.RecordBatch.from_arrays(columns, ["block", "ids", "size", "codes", "keys", "kinds"])
 
         for own, words in word_blocks(batches):
@@ -458,8 +495,8 @@ def score_texts(
         target = codes[places]
         log_counts, classes = np.log10(counts + 0.5)[target], kinds[target]
         gained = -np.log10(mass)[classes]
-        for first in range(0, len(places), BLOCK):
-            part = slice(first, first + BLOCK)
+        for first in range(0, len(places), 4_096):  # so many places stay in the processor's cache
+            part = slice(first, first + 4_096)
             shares = net.log_shares(net.features(codes, places[part], kinds))
             gained[part] += shares[np.arange(len(shares)), classes[part]] / np.log(10)
         ends = np.flatnonzero(target == known[END])
