@@ -14,6 +14,8 @@ map-side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,11 +25,21 @@ from churnwise.session import shared_dir
 LINE_KEY = ("invoice", "stock_code", "customer_id")
 
 
-def product_code_ok(codes: list[str], min_len: int = 5) -> Column:
-    """True for a real product code: not null, not listed, not one capital letter, long enough."""
+def with_listed(df: DataFrame, codes: DataFrame | Sequence[str]) -> DataFrame:
+    """``df`` with ``listed``: whether the stock code is administrative.
+
+    ``codes`` is a table with a ``stock_code`` column, of any size, or a short list.
+    """
+    if not isinstance(codes, DataFrame):
+        return df.withColumn("listed", F.coalesce(F.col("stock_code").isin(list(codes)), F.lit(False)) if codes else F.lit(False))
+    known = codes.select(F.col("stock_code").alias("_code")).distinct()
+    return df.join(known, F.col("stock_code") == F.col("_code"), "left").withColumn("listed", F.col("_code").isNotNull()).drop("_code")
+
+
+def product_code_ok(min_len: int = 5) -> Column:
+    """True for a real product code: not null, not ``listed``, not one capital letter, long enough."""
     sc = F.col("stock_code")
-    listed = sc.isin(codes) if codes else F.lit(False)
-    return sc.isNotNull() & ~listed & ~sc.rlike("^[A-Z]$") & (F.length(sc) >= min_len)
+    return sc.isNotNull() & ~F.col("listed") & ~sc.rlike("^[A-Z]$") & (F.length(sc) >= min_len)
 
 
 def price_ok(min_price: float = 0.01) -> Column:
@@ -35,9 +47,9 @@ def price_ok(min_price: float = 0.01) -> Column:
     return F.col("price").isNotNull() & (F.col("price") >= F.lit(min_price))
 
 
-def drop_admin_codes(df: DataFrame, codes: list[str], min_len: int = 5) -> DataFrame:
+def drop_admin_codes(df: DataFrame, codes: DataFrame | Sequence[str], min_len: int = 5) -> DataFrame:
     """Drop listed administrative codes, single capital letters, short and null codes."""
-    return df.filter(product_code_ok(codes, min_len))
+    return with_listed(df, codes).filter(product_code_ok(min_len)).drop("listed")
 
 
 def drop_invalid_prices(df: DataFrame, min_price: float = 0.01) -> DataFrame:
@@ -129,7 +141,7 @@ CLEAN_COLUMNS = (
 )
 
 
-def clean_lines(raw: DataFrame, codes: list[str], params: RetentionParams = DEFAULT_PARAMS) -> DataFrame:
+def clean_lines(raw: DataFrame, codes: DataFrame | Sequence[str], params: RetentionParams = DEFAULT_PARAMS) -> DataFrame:
     """The clean transaction table from normalised raw lines.
 
     The guest filter is on a grouping key, so Catalyst evaluates it before the

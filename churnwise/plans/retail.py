@@ -4,8 +4,7 @@ Each job takes a session and the folder holding ``invoice_lines``,
 ``admin_codes`` and the other tables (``<root>/<name>.parquet``) and returns
 a DataFrame. The clean table is built once per input version and stored in
 the shared folder, partitioned by year and month, so later jobs read it with
-partition and column pruning. Nothing is collected except the small
-admin-code list, which becomes a literal filter pushed into the scan.
+partition and column pruning.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from churnwise.operators import analytics, cleaning, features, quality, returns
 from churnwise.params import DEFAULT_PARAMS, RetentionParams
 from churnwise.session import apply_session_defaults, output_dir
 from churnwise.sources import store, writers
-from churnwise.sources.tables import admin_code_list, read_raw_lines, read_table, table_path
+from churnwise.sources.tables import read_raw_lines, read_table, table_path
 
 log = logging.getLogger("churnwise")
 
@@ -37,15 +36,12 @@ class RetailTables:
         self.spark = spark
         self.root = root
         self.params = params
-        self._codes = None
 
     def raw(self) -> DataFrame:
         return read_raw_lines(self.spark, table_path(self.root, "invoice_lines"))
 
-    def codes(self) -> list[str]:
-        if self._codes is None:
-            self._codes = admin_code_list(read_table(self.spark, self.root, "admin_codes"), self.params.admin_codes)
-        return self._codes
+    def codes(self) -> DataFrame:
+        return self.table("admin_codes")
 
     def compute_clean(self) -> DataFrame:
         """The clean table as a lazy plan over the raw lines."""

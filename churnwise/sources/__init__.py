@@ -1,7 +1,6 @@
 """Readers and writers for the retention tables."""
 
 from churnwise.sources.tables import (
-    admin_code_list,
     normalize_column_names,
     read_raw_lines,
     read_table,
@@ -10,7 +9,6 @@ from churnwise.sources.tables import (
 )
 
 __all__ = [
-    "admin_code_list",
     "normalize_column_names",
     "read_raw_lines",
     "read_table",

@@ -18,9 +18,6 @@ from churnwise.schemas import RAW_LINES, TABLE_SCHEMAS
 
 TEXT_COLUMNS = ("invoice", "stock_code", "description", "country")
 
-# Largest reference table (admin codes) that is turned into a literal list.
-MAX_CODE_LIST = 10_000
-
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
@@ -116,17 +113,3 @@ def spread_input(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-def admin_code_list(admin_codes: DataFrame | None, default: tuple[str, ...]) -> list[str]:
-    """The administrative codes as a literal list, so the filter reaches the scan.
-
-    The code table is a small reference list; its size is checked before it
-    is brought to the driver.
-    """
-    if admin_codes is None:
-        return list(default)
-    rows = admin_codes.select("stock_code").where(F.col("stock_code").isNotNull()).distinct().limit(MAX_CODE_LIST + 1).collect()
-    if len(rows) > MAX_CODE_LIST:
-        raise ValueError(f"admin code table has more than {MAX_CODE_LIST} codes")
-    return sorted(r[0] for r in rows)

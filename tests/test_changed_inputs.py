@@ -2,6 +2,9 @@
 
 import shutil
 
+from pyspark.sql import functions as F
+
+from churnwise.operators import cleaning, quality
 from churnwise.plans import retail
 from churnwise.streaming import jobs
 
@@ -23,3 +26,12 @@ def test_feature_table_stays_readable_when_the_job_runs_again(spark, sf001):
     first = retail.customer_churn_features(spark, sf001)
     again = retail.customer_churn_features(spark, sf001)
     assert first.exceptAll(again).count() == 0 and first.count() == again.count() > 0
+
+
+def test_any_number_of_administrative_codes(spark, sf001):
+    raw = retail.raw_lines_ingest(spark, sf001)
+    code = raw.groupBy("stock_code").count().filter("length(stock_code) >= 5").orderBy(F.desc("count"), "stock_code").first()["stock_code"]
+    many = spark.range(20_000).select(F.concat(F.lit("made up "), "id").alias("stock_code")).unionAll(spark.createDataFrame([(code,), (code,), (None,)], "stock_code string"))
+    few = [code]
+    assert cleaning.clean_lines(raw, many).count() == cleaning.clean_lines(raw, few).count() < cleaning.clean_lines(raw, []).count()
+    assert set(quality.cleaning_audit(raw, many).collect()) == set(quality.cleaning_audit(raw, few).collect())
