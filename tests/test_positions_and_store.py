@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from churnwise.operators import quality
 from churnwise.operators.cleaning import with_position
+from churnwise.plans import retail
 from churnwise.sources import store
 
 
@@ -61,3 +63,11 @@ def test_fingerprint_changes_with_inputs(spark, tmp_path):
     before = store.input_fingerprint(spark, str(root))
     spark.range(30).write.mode("overwrite").parquet(str(root / "invoice_lines.parquet"))
     assert store.input_fingerprint(spark, str(root)) != before
+
+
+def test_lines_are_shuffled_once_and_merged_afterwards(spark, sf001):
+    t = retail.tables(spark, sf001)
+    for df in (t.compute_clean(), quality.cleaning_audit(t.raw(), t.codes())):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        before_shuffle = plan[plan.index("Exchange hashpartitioning(invoice"):]
+        assert "Aggregate" not in before_shuffle
