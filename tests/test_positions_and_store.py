@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from churnwise.operators import quality
+from churnwise.operators import cleaning, quality
 from churnwise.operators.cleaning import with_position
 from churnwise.plans import retail
 from churnwise.sources import store
@@ -71,3 +71,13 @@ def test_lines_are_shuffled_once_and_merged_afterwards(spark, sf001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         before_shuffle = plan[plan.index("Exchange hashpartitioning(invoice"):]
         assert "Aggregate" not in before_shuffle
+
+
+def test_sorted_export_is_compressed_and_in_order(spark, sf001):
+    lines = retail.sort_transactions(spark, sf001).orderBy("position").select("customer_id", "stock_code", "invoice").collect()
+    folder = retail.job_dir(spark, sf001, "sorted-export")
+    parts = sorted(name for name in os.listdir(folder) if name.startswith("part-"))
+    assert all(name.endswith(".csv.gz") for name in parts)
+    written = [row for name in parts for row in spark.read.option("header", True).csv(f"{folder}/{name}").select("customer_id", "stock_code", "invoice").collect()]
+    assert [tuple(row) for row in written] == [(str(c), s, i) for c, s, i in lines]
+    assert cleaning.CLEAN_COLUMNS == tuple(spark.read.option("header", True).csv(folder).columns)
