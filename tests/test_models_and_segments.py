@@ -98,6 +98,17 @@ def test_silhouette_of_crowded_cells_stays_close_to_all_pairs(spark):
     assert segmentation.segment_silhouette(points).first()["overall_silhouette"] == pytest.approx(exact, abs=1e-5)
 
 
+def test_far_customers_are_added_up_by_block():
+    rng = np.random.default_rng(11)
+    at, segment = rng.normal(0, 1, (6000, 3)), rng.integers(0, 3, 6000)
+    at[:3000] = at[0] + rng.normal(0, 0.2, (3000, 3))
+    sums = segmentation.DistanceSums(segment, np.ones(6000, int), at, few=0)
+    assert len(sums.nodes) < 5000
+    distances = np.sqrt(((at[:500, None] - at[None]) ** 2).sum(axis=2))
+    expected = np.stack([distances[:, segment == s].sum(axis=1) for s in range(3)], axis=1)
+    np.testing.assert_allclose(sums.from_places(at[:500]), expected, rtol=1e-5)
+
+
 def test_population_z_scores(spark):
     df = spark.createDataFrame([(1, 0.0), (2, 1.0), (3, 4.0), (4, 6.0), (5, 5.0)], "customer_id long, x double")
     df4 = df.filter("customer_id <= 4")
