@@ -1,5 +1,7 @@
 """Trees with worked splits, limits on leaves, and the tuned models' stored results."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -120,3 +122,24 @@ def test_roc_curve_counts_every_threshold(spark):
     data = spark.createDataFrame(rows, "model string, churned int, probability double")
     found = {tuple(r) for r in evaluation.roc_curve(data).collect()}
     assert found == {("a", 0.9, 1, 0, 0.5, 0.0), ("a", 0.5, 2, 1, 1.0, 0.5), ("a", 0.1, 2, 2, 1.0, 1.0), ("b", 0.3, 1, 0, 1.0, None)}
+
+
+def test_memory_of_deep_trees_does_not_grow_with_their_nodes():
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(8_000, 14)), rng.integers(0, 2, 8_000)
+    params = {"n_estimators": 16, "max_depth": 25, "min_samples_leaf": 1, "min_samples_split": 2, "max_features": "sqrt"}
+    tracemalloc.start()
+    learners.random_forest(x, y, params, 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
+
+
+def test_nodes_searched_apart_give_the_same_trees(monkeypatch):
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(500, 5)), rng.integers(0, 2, 500)
+    params = {"n_estimators": 20, "max_depth": 9, "min_samples_leaf": 1, "min_samples_split": 3, "max_features": "sqrt"}
+    together = learners.random_forest(x, y, params, 0)
+    monkeypatch.setattr(learners, "NODES_AT_ONCE", 3)
+    apart = learners.random_forest(x, y, params, 0)
+    assert all(np.array_equal(together[name], apart[name]) for name in together)
