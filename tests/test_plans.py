@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from churnwise.operators import features
+from churnwise.operators import cleaning, features
 from churnwise.plans import retail
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -66,3 +66,14 @@ def test_code_rule_runs_before_the_first_shuffle(spark, sf001):
     first_exchange = min(i for i, b in blocks.items() if re.match(r"\(\d+\) Exchange", b))
     code_filters = [i for i, b in blocks.items() if re.match(r"\(\d+\) Filter", b) and "BANK CHARGES" in b]
     assert code_filters and min(code_filters) < first_exchange
+
+
+def test_many_lines_are_merged_in_more_partitions(spark, sf001, monkeypatch):
+    t = retail.tables(spark, sf001)
+    few = t.compute_clean()
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 500)
+    many = t.compute_clean()
+    parts = -(-t.raw().count() // 500)
+    assert parts > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert re.search(rf"hashpartitioning\(invoice#\d+, stock_code#\d+, customer_id#\d+L, {parts}\)", plan_of(many))
+    assert few.exceptAll(many).isEmpty() and few.count() == many.count()
