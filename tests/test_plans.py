@@ -77,3 +77,9 @@ def test_many_lines_are_merged_in_more_partitions(spark, sf001, monkeypatch):
     assert parts > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert re.search(rf"hashpartitioning\(invoice#\d+, stock_code#\d+, customer_id#\d+L, {parts}\)", plan_of(many))
     assert few.exceptAll(many).isEmpty() and few.count() == many.count()
+
+
+def test_only_invoices_are_joined_with_the_cohort(spark, sf001):
+    """Lines joined by customer would put all those of a wholesale account in one task."""
+    plan = plan_of(features.customer_features(retail.tables(spark, sf001).clean()))
+    assert plan.count("Join type: LeftSemi") == 1
