@@ -203,6 +203,30 @@ def test_kmeans_laws_at_convergence(spark, sf01):
     assert len(set(labels)) == 4
 
 
+def test_kmeans_restarts_share_their_passes(spark):
+    rng = random.Random(3)
+    # made-up points without clear groups, on which every restart takes many steps
+    rows = [(i, rng.random(), rng.random(), rng.random()) for i in range(3000)]
+    points = spark.createDataFrame(rows, "customer_id long, z_recency double, z_frequency double, z_monetary double").cache()
+
+    def jobs_so_far() -> int:
+        points.count()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+
+    before = jobs_so_far()
+    segmentation.kmeans_segments(points, k=7, n_init=10).count()
+    assert jobs_so_far() - before < 250  # about 380 when each restart reads the points by itself
+
+
+def test_kmeans_with_equally_near_centres(spark):
+    rows = [(i, float(i % 2), 0.0, 0.0) for i in range(10)] + [(10, 0.5, 0.0, 0.0)]  # made up: the last is halfway
+    points = spark.createDataFrame(rows, "customer_id long, z_recency double, z_frequency double, z_monetary double")
+    centres = np.array([[0.0, 0, 0], [1.0, 0, 0], [9.0, 9, 9]])
+    [(moved, inertia)] = segmentation.moved_centres(segmentation.packed(points), [centres])
+    assert moved == pytest.approx(np.array([[0.5 / 6, 0, 0], [1.0, 0, 0], [9.0, 9, 9]]))
+    assert inertia == pytest.approx(0.25)
+
+
 def test_forest_quality_and_repeatability(spark, sf01):
     from churnwise.plans import training
 
