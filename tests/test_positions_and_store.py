@@ -81,3 +81,8 @@ def test_sorted_export_is_compressed_and_in_order(spark, sf001):
     written = [row for name in parts for row in spark.read.option("header", True).csv(f"{folder}/{name}").select("customer_id", "stock_code", "invoice").collect()]
     assert [tuple(row) for row in written] == [(str(c), s, i) for c, s, i in lines]
     assert cleaning.CLEAN_COLUMNS == tuple(spark.read.option("header", True).csv(folder).columns)
+
+
+def test_stored_lines_are_compressed_well(spark, sf001):
+    files = retail.tables(spark, sf001).clean().inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
