@@ -227,6 +227,32 @@ def test_kmeans_with_equally_near_centres(spark):
     assert inertia == pytest.approx(0.25)
 
 
+def test_neighbours_are_placed_like_single_points():
+    rng = np.random.default_rng(4)
+    at = np.sort(rng.normal(size=(3, 5_001)), axis=1)  # made up: neighbours are close in every coordinate
+    for k in (1, 2, 7):
+        centres = np.vstack([rng.normal(size=(k - 1, 3)), at[:, 5]])
+        gaps = ((at[None] - centres[:, :, None]) ** 2).sum(axis=1)
+        own = gaps.argmin(axis=0)
+        expected = [[(own == i).sum(), *at[:, own == i].sum(axis=1), gaps[i, own == i].sum()] for i in range(k)]
+        assert segmentation.Neighbours(at).nearest(centres) == pytest.approx(np.array(expected))
+
+
+def test_choosing_k_shares_distances(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = [(i, rng.random(), rng.random(), rng.random()) for i in range(2000)]  # made-up points
+    points = spark.createDataFrame(rows, "customer_id long, z_recency double, z_frequency double, z_monetary double").cache()
+    built = []
+    build = segmentation.DistanceSums.__init__
+    monkeypatch.setattr(segmentation.DistanceSums, "__init__", lambda *args: built.append(1) or build(*args))
+    table, assignments, _ = segmentation.select_k(points, n_init=1, max_iter=2)
+    silhouettes = {row["k"]: row["silhouette"] for row in table.collect()}
+    assert len(built) == 1  # for all four k
+    for k, assigned in assignments.items():
+        alone = segmentation.segment_silhouette(points.join(assigned, "customer_id")).first()["overall_silhouette"]
+        assert silhouettes[k] == pytest.approx(alone, abs=1e-4)
+
+
 def test_forest_quality_and_repeatability(spark, sf01):
     from churnwise.plans import training
 
